@@ -29,6 +29,17 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _fixed_values(df: DataFrame, value: str) -> DataFrame:
+    """``df`` itself when ``value`` is exact; materialised when it is floating point.
+
+    A floating aggregate can differ in its last bits between two evaluations (partial sums combine in arrival
+    order), and ranks are joined back on the value, so both sides must see one evaluation.
+    """
+    if df.schema[value].dataType.typeName() in ("double", "float"):
+        return _stable(df)
+    return df
+
+
 def with_row_ids(df: DataFrame, order: list[str | Column], id_col: str, partitions: int | None = None) -> DataFrame:
     """Number the rows 1..n in ``order`` (ascending, NULLs first for names) without a single-partition step.
 
@@ -117,6 +128,7 @@ def value_ranks(df: DataFrame, value: str, ascending: bool = True) -> DataFrame:
 
 def with_group_rank(df: DataFrame, group: list[str], value: str, rank_col: str, ascending: bool = False) -> DataFrame:
     """Add a min-tie rank within each group: 1 + rows of the same group with a better value. NULL value → NULL."""
+    df = _fixed_values(df, value)
     ranks = _prefixed(cumulative(df, value, ascending, tuple(group)), [*group, value], "_r")
     joined = df.join(ranks, _null_safe_on(df, ranks, [*group, value], "_r"), "left")
     return joined.select(*[df[c] for c in df.columns], (ranks["_before"] + 1).cast("int").alias(rank_col))
@@ -124,6 +136,7 @@ def with_group_rank(df: DataFrame, group: list[str], value: str, rank_col: str,
 
 def with_rank(df: DataFrame, value: str, rank_col: str, ascending: bool = False) -> DataFrame:
     """Add a min-tie rank: 1 + number of rows with a better value (larger when descending). NULL stays NULL."""
+    df = _fixed_values(df, value)
     ranks = value_ranks(df, value, ascending)
     return (df.join(ranks, value, "left")
             .withColumn(rank_col, (F.col("_before") + 1).cast("int"))
@@ -136,6 +149,7 @@ def with_percentile_score(df: DataFrame, value: str, score_col: str, ascending:
     Ascending: the smallest value has rank 1 and the largest scores 100. Tied values share the mean of their ranks;
     NULL values score NULL.
     """
+    df = _fixed_values(df, value)
     ranks = value_ranks(df, value, ascending)
     avg_rank = F.col("_before") + (F.col("_ties") + 1) / 2.0
     return (df.join(ranks, value, "left")

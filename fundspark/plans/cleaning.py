@@ -156,3 +156,46 @@ def write_cleaned(raw: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF) -> d
      .write.mode("overwrite").parquet(cleaned_path))
     cleaning_log(raw, as_of).coalesce(1).write.mode("overwrite").option("header", True).csv(log_path)
     return {"cleaned": cleaned_path, "log": log_path}
+
+
+# Reference SQL (DuckDB) of the cleaned transactions, over a view ``investor_transactions`` of the raw table.
+CLEANED_TRANSACTIONS_SQL = r"""
+WITH raw AS (SELECT DISTINCT * FROM investor_transactions),
+s AS (
+  SELECT
+    regexp_replace(investor_id, '^\s+|\s+$', '', 'g') AS investor_id,
+    regexp_replace(transaction_date, '^\s+|\s+$', '', 'g') AS d,
+    regexp_replace(amfi_code, '^\s+|\s+$', '', 'g') AS c,
+    regexp_replace(transaction_type, '^\s+|\s+$', '', 'g') AS t,
+    regexp_replace(amount_inr, '^\s+|\s+$', '', 'g') AS a,
+    regexp_replace(state, '^\s+|\s+$', '', 'g') AS state,
+    regexp_replace(city, '^\s+|\s+$', '', 'g') AS city,
+    regexp_replace(city_tier, '^\s+|\s+$', '', 'g') AS city_tier,
+    regexp_replace(age_group, '^\s+|\s+$', '', 'g') AS age_group,
+    regexp_replace(gender, '^\s+|\s+$', '', 'g') AS gender,
+    regexp_replace(annual_income_lakh, '^\s+|\s+$', '', 'g') AS inc,
+    regexp_replace(payment_mode, '^\s+|\s+$', '', 'g') AS payment_mode,
+    regexp_replace(kyc_status, '^\s+|\s+$', '', 'g') AS k
+  FROM raw
+),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(a, '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN try_cast(round(try_cast(a AS DECIMAL(38,18)), 2) AS DECIMAL(15,2)) END AS amount,
+    CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?')
+         THEN try_strptime(d, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S']) END AS ts,
+    CASE WHEN regexp_full_match(c, '[+-]?[0-9]+(\.0+)?')
+         THEN try_cast(regexp_replace(c, '\.0+$', '') AS BIGINT) END AS code,
+    CASE WHEN regexp_full_match(inc, '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN try_cast(round(try_cast(inc AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END AS income
+  FROM s
+)
+SELECT investor_id, CAST(ts AS DATE) AS transaction_date, code AS amfi_code,
+  CASE lower(t) WHEN 'sip' THEN 'SIP' WHEN 'lumpsum' THEN 'Lumpsum' WHEN 'redemption' THEN 'Redemption' ELSE t END
+    AS transaction_type,
+  amount AS amount_inr, state, city, city_tier, age_group, gender, income AS annual_income_lakh, payment_mode,
+  upper(left(k, 1)) || lower(substr(k, 2)) AS kyc_status,
+  ts > TIMESTAMP '2026-07-30 00:00:00' AS date_anomaly_flag
+FROM p
+WHERE amount > 0 AND ts IS NOT NULL AND code IS NOT NULL
+"""

@@ -74,3 +74,32 @@ def nav_revision_audit(payloads: DataFrame, nav_history: DataFrame) -> DataFrame
     revised = per_key.where(F.col("n_values") >= 2)
     history = valid_nav(nav_history).select("amfi_code", "date", F.col("nav").alias("history_nav"))
     return revised.join(history, ["amfi_code", "date"], "left")
+
+
+# Reference SQL (DuckDB) over views ``nav_payloads`` and ``nav_history`` of the raw tables.
+NAV_PAYLOAD_FLATTEN_SQL = r"""
+WITH p AS (SELECT * FROM nav_payloads WHERE payload IS NOT NULL AND json_valid(payload)),
+r AS (SELECT scheme_name, scheme_code, fetched_at,
+             unnest(from_json(json_extract(payload, '$.data'), '[{"date": "VARCHAR", "nav": "VARCHAR"}]')) AS r
+      FROM p)
+SELECT scheme_name, scheme_code, fetched_at, CAST(try_strptime(trim(r.date), '%d-%m-%Y') AS DATE) AS nav_date,
+  CASE WHEN regexp_full_match(trim(r.nav), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(r.nav) AS DOUBLE) END AS nav
+FROM r
+"""
+_USABLE_RECORDS_SQL = f"SELECT * FROM ({NAV_PAYLOAD_FLATTEN_SQL}) WHERE nav_date IS NOT NULL AND nav > 0"
+NAV_HISTORY_UPSERT_SQL = f"""
+WITH h AS (SELECT amfi_code, date, max(nav) AS nav FROM nav_history WHERE nav > 0 AND NOT isnan(nav) GROUP BY 1, 2),
+p AS (SELECT scheme_code AS amfi_code, nav_date AS date, arg_max(nav, (fetched_at, nav)) AS nav,
+             max(fetched_at) AS fetched_at FROM ({_USABLE_RECORDS_SQL}) GROUP BY 1, 2)
+SELECT coalesce(p.amfi_code, h.amfi_code) AS amfi_code, coalesce(p.date, h.date) AS date,
+  coalesce(p.nav, h.nav) AS nav, CASE WHEN p.nav IS NOT NULL THEN 'payload' ELSE 'history' END AS source,
+  p.fetched_at
+FROM h FULL OUTER JOIN p ON h.amfi_code = p.amfi_code AND h.date = p.date
+"""
+NAV_REVISION_AUDIT_SQL = f"""
+WITH r AS (SELECT scheme_code AS amfi_code, nav_date AS date, count(DISTINCT nav) AS n_values, min(nav) AS min_nav,
+                  max(nav) AS max_nav, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+           FROM ({_USABLE_RECORDS_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT nav) >= 2),
+h AS (SELECT amfi_code, date, max(nav) AS history_nav FROM nav_history WHERE nav > 0 AND NOT isnan(nav) GROUP BY 1, 2)
+SELECT r.*, h.history_nav FROM r LEFT JOIN h USING (amfi_code, date)
+"""

@@ -404,3 +404,195 @@ def nav_pivot_export(nav_history: DataFrame, funds: list[int]) -> DataFrame:
     """Date × fund matrix of valid NAVs for the chosen funds (one column per fund, named by its code)."""
     valid = valid_nav(nav_history).where(F.col("amfi_code").isin(*funds))
     return (valid.groupBy("date").pivot("amfi_code", list(funds)).agg(F.first("nav")).orderBy("date"))
+
+
+# Reference SQL (DuckDB) over the raw input tables, one constant per query; shared pieces are composed below.
+_VALID_NAV = "SELECT amfi_code, date, max(nav) AS nav FROM nav_history WHERE nav > 0 AND NOT isnan(nav) GROUP BY 1, 2"
+_VALID_INDEX = ("SELECT index_name, date, max(close_value) AS close_value FROM index_levels "
+                "WHERE close_value > 0 AND NOT isnan(close_value) GROUP BY 1, 2")
+_FUND_RETURNS = f"""SELECT amfi_code, date, daily_return FROM (
+  SELECT amfi_code, date, nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS daily_return
+  FROM ({_VALID_NAV})) WHERE daily_return IS NOT NULL"""
+_INDEX_RETURNS = f"""SELECT index_name, date, daily_return FROM (
+  SELECT index_name, date, close_value / lag(close_value) OVER (PARTITION BY index_name ORDER BY date) - 1
+    AS daily_return FROM ({_VALID_INDEX})) WHERE daily_return IS NOT NULL"""
+_WINDOW = f"""SELECT h.years, b.e AS end_date, CAST(b.e - to_years(h.years) AS DATE) AS target_start,
+  CASE WHEN CAST(b.e - to_years(h.years) AS DATE) >= b.f THEN
+    (SELECT min(date) FROM ({_VALID_NAV}) WHERE date >= CAST(b.e - to_years(h.years) AS DATE)) END AS start_date
+FROM (SELECT max(date) AS e, min(date) AS f FROM ({_VALID_NAV})) b, (VALUES (1), (3), (5)) h(years)"""
+_CAGR = f"""WITH v AS ({_VALID_NAV}), w AS ({_WINDOW}),
+e AS (SELECT v.amfi_code,
+  max(nav) FILTER (WHERE date = (SELECT max(end_date) FROM w)) AS en,
+  max(nav) FILTER (WHERE date = (SELECT start_date FROM w WHERE years = 1)) AS s1,
+  max(nav) FILTER (WHERE date = (SELECT start_date FROM w WHERE years = 3)) AS s3,
+  max(nav) FILTER (WHERE date = (SELECT start_date FROM w WHERE years = 5)) AS s5 FROM v GROUP BY 1),
+dd AS (SELECT years, date_diff('day', start_date, end_date) AS days FROM w)
+SELECT e.amfi_code,
+  CASE WHEN (SELECT days FROM dd WHERE years = 1) > 0 THEN pow(en / s1, 365.25 / (SELECT days FROM dd WHERE years = 1)) - 1 END AS CAGR_1Y,
+  CASE WHEN (SELECT days FROM dd WHERE years = 3) > 0 THEN pow(en / s3, 365.25 / (SELECT days FROM dd WHERE years = 3)) - 1 END AS CAGR_3Y,
+  CASE WHEN (SELECT days FROM dd WHERE years = 5) > 0 THEN pow(en / s5, 365.25 / (SELECT days FROM dd WHERE years = 5)) - 1 END AS CAGR_5Y
+FROM e"""
+_SHARPE = f"""SELECT amfi_code,
+  CASE WHEN stddev_samp(daily_return) > 0 THEN avg(daily_return - 0.065 / 252) / stddev_samp(daily_return) * sqrt(252) END
+    AS Sharpe_Ratio,
+  CASE WHEN count(*) FILTER (WHERE daily_return < 0) >= 2
+        AND stddev_samp(daily_return) FILTER (WHERE daily_return < 0) > 0
+       THEN avg(daily_return - 0.065 / 252) / stddev_samp(daily_return) FILTER (WHERE daily_return < 0) * sqrt(252)
+  END AS Sortino_Ratio
+FROM ({_FUND_RETURNS}) GROUP BY 1"""
+_FUND_INDEX = """SELECT f.amfi_code, f.scheme_name, f.category, f.benchmark, b.index_name
+FROM fund_master f LEFT JOIN (SELECT benchmark, min(index_name) AS index_name FROM benchmark_map GROUP BY 1) b
+  ON f.benchmark = b.benchmark"""
+_FITS = f"""WITH fi AS ({_FUND_INDEX}),
+p AS (SELECT fi.amfi_code, fr.daily_return AS y, ir.daily_return AS x FROM fi JOIN ({_FUND_RETURNS}) fr USING (amfi_code)
+      JOIN ({_INDEX_RETURNS}) ir ON ir.index_name = fi.index_name AND ir.date = fr.date),
+g AS (SELECT amfi_code, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, regr_r2(y, x) AS r2, count(*) AS n,
+             var_pop(x) AS vx, var_pop(y) AS vy FROM p GROUP BY 1)
+SELECT amfi_code, CASE WHEN vx > 0 THEN a * 252 END AS Alpha_annualized, CASE WHEN vx > 0 THEN b END AS Beta,
+  CASE WHEN vx > 0 AND vy > 0 AND n >= 3 THEN r2 END AS R_squared, n AS n_obs FROM g"""
+# Two-sided slope p-value from R² and n through the Student-t series, with the products written as Gamma ratios.
+_P_VALUE = """CASE WHEN R_squared IS NULL THEN NULL ELSE greatest(0.0, least(1.0, 1 - (
+  CASE WHEN (n_obs - 2) % 2 = 0 THEN sqrt(R_squared) * (1 + coalesce(list_sum(list_transform(
+         range(1, CAST((n_obs - 2 - 2) / 2 AS BIGINT) + 1),
+         lambda k: exp(lgamma(k + 0.5) - lgamma(k + 1) - lgamma(0.5)) * pow(1 - R_squared, k))), 0))
+       WHEN n_obs - 2 = 1 THEN 2 * asin(sqrt(R_squared)) / pi()
+       ELSE 2 / pi() * (asin(sqrt(R_squared)) + sqrt(R_squared) * sqrt(1 - R_squared) * (1 + coalesce(list_sum(
+         list_transform(range(1, CAST((n_obs - 2 - 3) / 2 AS BIGINT) + 1),
+         lambda k: exp(lgamma(k + 1) + lgamma(1.5) - lgamma(k + 1.5)) * pow(1 - R_squared, k))), 0)))
+  END))) END"""
+_DRAWDOWN = f"""SELECT amfi_code, date, nav,
+  nav / max(nav) OVER (PARTITION BY amfi_code ORDER BY date ROWS UNBOUNDED PRECEDING) - 1 AS drawdown
+FROM ({_VALID_NAV})"""
+_MAX_DD = f"""WITH d AS ({_DRAWDOWN}),
+m AS (SELECT amfi_code, min(drawdown) AS mdd FROM d GROUP BY 1),
+tr AS (SELECT d.amfi_code, m.mdd, min(d.date) AS trough FROM d JOIN m ON d.amfi_code = m.amfi_code
+       AND d.drawdown = m.mdd GROUP BY 1, 2),
+hv AS (SELECT d.amfi_code, max(d.nav) AS hv FROM d JOIN tr USING (amfi_code) WHERE d.date <= tr.trough GROUP BY 1),
+pk AS (SELECT d.amfi_code, min(d.date) AS peak FROM d JOIN tr USING (amfi_code) JOIN hv USING (amfi_code)
+       WHERE d.date <= tr.trough AND d.nav = hv.hv GROUP BY 1)
+SELECT tr.amfi_code, tr.mdd AS Max_Drawdown, pk.peak AS Peak_Date, tr.trough AS Trough_Date,
+  CAST(date_diff('day', pk.peak, tr.trough) AS INTEGER) AS Drawdown_Days FROM tr JOIN pk USING (amfi_code)"""
+
+
+def _score(col: str, desc: bool = False) -> str:
+    order = "DESC" if desc else "ASC"
+    return (f"CASE WHEN {col} IS NOT NULL THEN 100.0 * (rank() OVER (ORDER BY {col} {order} NULLS LAST) + "
+            f"(count(*) OVER (PARTITION BY {col}) - 1) / 2.0) / count({col}) OVER () END")
+
+
+def _min_rank(col: str, desc: bool = True) -> str:
+    order = "DESC" if desc else "ASC"
+    return f"CAST(CASE WHEN {col} IS NOT NULL THEN rank() OVER (ORDER BY {col} {order} NULLS LAST) END AS INTEGER)"
+
+
+_SCORECARD = f"""WITH base AS (
+  SELECT f.amfi_code, f.scheme_name, f.category, c.CAGR_3Y, s.Sharpe_Ratio, a.Alpha_annualized, f.expense_ratio_pct,
+         d.Max_Drawdown
+  FROM fund_master f LEFT JOIN ({_CAGR}) c USING (amfi_code) LEFT JOIN ({_SHARPE}) s USING (amfi_code)
+  LEFT JOIN ({_FITS}) a USING (amfi_code) LEFT JOIN ({_MAX_DD}) d USING (amfi_code)),
+sc AS (SELECT *, {_score('CAGR_3Y')} AS Score_3Y_Return, {_score('Sharpe_Ratio')} AS Score_Sharpe,
+  {_score('Alpha_annualized')} AS Score_Alpha, {_score('expense_ratio_pct', True)} AS Score_ExpenseInv,
+  {_score('Max_Drawdown')} AS Score_MaxDDInv FROM base),
+bl AS (SELECT *, round(0.30 * Score_3Y_Return + 0.25 * Score_Sharpe + 0.20 * Score_Alpha + 0.15 * Score_ExpenseInv
+                       + 0.10 * Score_MaxDDInv, 10) AS Fund_Scorecard FROM sc)
+SELECT *, {_min_rank('Fund_Scorecard')} AS Overall_Rank FROM bl"""
+_TOP5 = f"""SELECT amfi_code, scheme_name, Fund_Scorecard, Overall_Rank FROM ({_SCORECARD})
+ORDER BY Overall_Rank NULLS LAST, amfi_code LIMIT 5"""
+
+FUND_DAILY_RETURNS_SQL = _FUND_RETURNS
+INDEX_DAILY_RETURNS_SQL = _INDEX_RETURNS
+RETURN_DISTRIBUTION_SQL = f"""
+SELECT count(*) AS n, avg(daily_return) AS mean, stddev_samp(daily_return) AS std, min(daily_return) AS min,
+  quantile_cont(daily_return, 0.01) AS p01, quantile_cont(daily_return, 0.05) AS p05,
+  quantile_cont(daily_return, 0.5) AS p50, quantile_cont(daily_return, 0.95) AS p95,
+  quantile_cont(daily_return, 0.99) AS p99, max(daily_return) AS max
+FROM ({_FUND_RETURNS})
+"""
+EXTREME_RETURNS_SQL = f"""
+SELECT count(*) AS n_returns, count(*) FILTER (WHERE abs(daily_return) > 0.15) AS n_extreme FROM ({_FUND_RETURNS})
+"""
+TRAILING_WINDOW_SQL = _WINDOW
+CAGR_TABLE_SQL = f"""
+SELECT f.amfi_code, f.scheme_name, f.category, c.CAGR_1Y, c.CAGR_3Y, c.CAGR_5Y
+FROM fund_master f JOIN ({_CAGR}) c USING (amfi_code)
+"""
+CATEGORY_LEADERS_SQL = f"""
+SELECT category, CAST(position AS INTEGER) AS position, amfi_code, scheme_name, CAGR_3Y FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY CAGR_3Y DESC, amfi_code) AS position
+  FROM ({CAGR_TABLE_SQL}) WHERE CAGR_3Y IS NOT NULL) WHERE position <= 3
+"""
+ROLLING_ONE_YEAR_RETURNS_SQL = f"""
+WITH v AS ({_VALID_NAV}), p AS (SELECT amfi_code, date, nav, CAST(date - INTERVAL 1 YEAR AS DATE) AS target FROM v)
+SELECT p.amfi_code, p.date, b.date AS base_date, p.nav / b.nav - 1 AS return_1y
+FROM p ASOF JOIN v b ON p.amfi_code = b.amfi_code AND p.target >= b.date
+"""
+ROLLING_VOLATILITY_SQL = f"""
+SELECT amfi_code, date, sd * sqrt(252) AS vol_ann FROM (
+  SELECT amfi_code, date,
+    stddev_samp(daily_return) OVER (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW) AS sd,
+    count(*) OVER (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW) AS n
+  FROM ({_FUND_RETURNS})) WHERE n = 63
+"""
+SHARPE_RANKING_SQL = f"""
+SELECT *, {_min_rank('Sharpe_Ratio')} AS Sharpe_Rank FROM (
+  SELECT f.amfi_code, f.scheme_name, f.category, s.Sharpe_Ratio, s.Sortino_Ratio
+  FROM fund_master f JOIN ({_SHARPE}) s USING (amfi_code))
+"""
+ALPHA_BETA_SQL = f"""
+WITH j AS (SELECT fi.amfi_code, fi.scheme_name, fi.benchmark, fi.index_name AS benchmark_series_used,
+                  g.Alpha_annualized, g.Beta, g.R_squared, coalesce(g.n_obs, 0) AS n_obs
+           FROM ({_FUND_INDEX}) fi LEFT JOIN ({_FITS}) g USING (amfi_code))
+SELECT amfi_code, scheme_name, benchmark, benchmark_series_used, Alpha_annualized, Beta, R_squared,
+  {_P_VALUE} AS p_value, n_obs, {_min_rank('Alpha_annualized')} AS Alpha_Rank
+FROM j
+"""
+DRAWDOWN_SERIES_SQL = f"SELECT amfi_code, date, drawdown FROM ({_DRAWDOWN})"
+MAX_DRAWDOWN_SQL = f"""
+SELECT m.amfi_code, f.scheme_name, m.Max_Drawdown, m.Peak_Date, m.Trough_Date, m.Drawdown_Days,
+  {_min_rank('m.Max_Drawdown')} AS MaxDD_Rank
+FROM ({_MAX_DD}) m JOIN fund_master f USING (amfi_code)
+"""
+PERCENTILE_SCORES_SQL = f"""
+SELECT amfi_code, value, {_score('value', True)} AS score
+FROM (SELECT amfi_code, expense_ratio_pct AS value FROM fund_master)
+"""
+FUND_SCORECARD_SQL = f"""
+SELECT amfi_code, scheme_name, category, CAGR_3Y, Sharpe_Ratio, Alpha_annualized, expense_ratio_pct, Max_Drawdown,
+  Score_3Y_Return, Score_Sharpe, Score_Alpha, Score_ExpenseInv, Score_MaxDDInv, Fund_Scorecard, Overall_Rank
+FROM ({_SCORECARD})
+"""
+TOP_SCORED_FUNDS_SQL = _TOP5
+REBASED_GROWTH_SQL = f"""
+WITH w AS (SELECT start_date, end_date FROM ({_WINDOW}) WHERE years = 3),
+s AS (SELECT 'fund' AS series_type, CAST(amfi_code AS VARCHAR) AS series_id, date, nav AS value
+      FROM ({_VALID_NAV}) WHERE amfi_code IN (SELECT amfi_code FROM ({_TOP5}))
+      UNION ALL SELECT 'index', index_name, date, close_value FROM ({_VALID_INDEX})
+      WHERE index_name IN ('LC100', 'LC50'))
+SELECT series_type, series_id, date,
+  100.0 * value / first(value ORDER BY date) OVER (PARTITION BY series_type, series_id) AS rebased
+FROM s, w WHERE s.date BETWEEN w.start_date AND w.end_date
+"""
+TRACKING_ERROR_SQL = f"""
+WITH w AS (SELECT start_date, end_date FROM ({_WINDOW}) WHERE years = 3),
+fi AS (SELECT * FROM ({_FUND_INDEX}) WHERE amfi_code IN (SELECT amfi_code FROM ({_TOP5}))),
+p AS (SELECT fi.amfi_code, fr.daily_return - ir.daily_return AS diff
+      FROM fi JOIN ({_FUND_RETURNS}) fr USING (amfi_code)
+      JOIN ({_INDEX_RETURNS}) ir ON ir.index_name = fi.index_name AND ir.date = fr.date, w
+      WHERE fr.date BETWEEN w.start_date AND w.end_date),
+t AS (SELECT amfi_code, stddev_samp(diff) AS sd, count(*) AS n FROM p GROUP BY 1)
+SELECT fi.amfi_code, fi.scheme_name, fi.benchmark, CASE WHEN t.n >= 2 THEN t.sd * sqrt(252) END AS Tracking_Error_3Y
+FROM fi LEFT JOIN t USING (amfi_code)
+"""
+REPORTED_VS_COMPUTED_METRICS_SQL = f"""
+WITH r AS (SELECT amfi_code, arg_max(as_of_date, as_of_date) AS as_of_date, arg_max(sharpe_ratio, as_of_date) AS rs,
+                  arg_max(beta, as_of_date) AS rb FROM scheme_performance GROUP BY 1)
+SELECT r.amfi_code, r.as_of_date, r.rs AS reported_sharpe, s.Sharpe_Ratio AS computed_sharpe,
+  r.rs - s.Sharpe_Ratio AS sharpe_diff, r.rb AS reported_beta, g.Beta AS computed_beta, r.rb - g.Beta AS beta_diff
+FROM r LEFT JOIN ({_SHARPE}) s USING (amfi_code) LEFT JOIN ({_FITS}) g USING (amfi_code)
+WHERE r.amfi_code IN (SELECT amfi_code FROM fund_master)
+"""
+MAP_BENCHMARKS_SQL = """
+SELECT f.benchmark, b.index_name, b.is_proxy, f.n_funds
+FROM (SELECT benchmark, count(*) AS n_funds FROM fund_master GROUP BY 1) f LEFT JOIN benchmark_map b
+  ON f.benchmark = b.benchmark
+"""

@@ -254,3 +254,102 @@ def nav_calendar_gaps(nav_history: DataFrame, holidays: DataFrame) -> DataFrame:
     return out.select("amfi_code", "first_date", "last_date", "trading_days",
                       (F.col("trading_days") - F.col("_priced_trading")).cast("bigint").alias("missing_days"),
                       "extra_days")
+
+
+# Reference SQL (DuckDB) over the raw input tables (and ``cleaned`` for the transaction rules).
+NAV_CODE_COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL),
+n AS (SELECT DISTINCT amfi_code FROM nav_history WHERE amfi_code IS NOT NULL),
+x AS (SELECT amfi_code FROM m EXCEPT SELECT amfi_code FROM n)
+SELECT (SELECT count(*) FROM m) AS master_codes, (SELECT count(*) FROM n) AS nav_codes,
+  (SELECT count(*) FROM x) AS missing_count,
+  coalesce((SELECT list(amfi_code ORDER BY amfi_code) FROM x), []::BIGINT[]) AS missing_codes
+"""
+DISTINCT_MASTER_VALUES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'fund_house' AS column_name, fund_house AS value FROM fund_master
+  UNION ALL SELECT 'category', category FROM fund_master
+  UNION ALL SELECT 'sub_category', sub_category FROM fund_master
+  UNION ALL SELECT 'risk_category', risk_category FROM fund_master) WHERE value IS NOT NULL
+"""
+NAV_MASTER_KEY_DIFF_SQL = """
+WITH m AS (SELECT DISTINCT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL),
+n AS (SELECT DISTINCT amfi_code FROM nav_history WHERE amfi_code IS NOT NULL)
+SELECT amfi_code, 'master_only' AS side FROM (SELECT * FROM m EXCEPT SELECT * FROM n)
+UNION ALL SELECT amfi_code, 'nav_only' FROM (SELECT * FROM n EXCEPT SELECT * FROM m)
+"""
+NAV_DUPLICATE_KEYS_SQL = """
+SELECT 'nav_history' AS table_name, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_rows,
+  count(*) FILTER (WHERE n > 1) AS repeated_keys
+FROM (SELECT count(*) AS n FROM nav_history GROUP BY amfi_code, date)
+UNION ALL
+SELECT 'index_levels', CAST(coalesce(sum(n - 1), 0) AS BIGINT), count(*) FILTER (WHERE n > 1)
+FROM (SELECT count(*) AS n FROM index_levels GROUP BY index_name, date)
+"""
+NAV_ROWS_PER_FUND_SQL = """
+SELECT count(*) AS n_funds, min(n) AS min_rows, max(n) AS max_rows
+FROM (SELECT amfi_code, count(*) AS n FROM nav_history GROUP BY amfi_code)
+"""
+NAV_NON_POSITIVE_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE nav <= 0) AS non_positive_rows, count(*) FILTER (WHERE nav IS NULL) AS null_rows
+FROM nav_history
+"""
+NAV_SERIES_SPAN_SQL = """
+SELECT count(DISTINCT amfi_code) AS n_funds, min(date) AS first_date, max(date) AS last_date,
+  date_diff('day', min(date), max(date)) / 365.25 AS span_years
+FROM nav_history
+"""
+STAR_RULE_VIOLATIONS_SQL = """
+SELECT 'fact_transactions' AS table_name, r.rule, r.violations FROM (
+  SELECT unnest([
+    {'rule': 'investor_id NOT NULL', 'violations': count(*) FILTER (WHERE investor_id IS NULL)},
+    {'rule': 'amfi_code NOT NULL', 'violations': count(*) FILTER (WHERE amfi_code IS NULL)},
+    {'rule': 'transaction_type NOT NULL', 'violations': count(*) FILTER (WHERE transaction_type IS NULL)},
+    {'rule': 'transaction_type IN (SIP, Lumpsum, Redemption)',
+     'violations': count(*) FILTER (WHERE transaction_type NOT IN ('SIP', 'Lumpsum', 'Redemption'))},
+    {'rule': 'amount_inr NOT NULL', 'violations': count(*) FILTER (WHERE amount_inr IS NULL)},
+    {'rule': 'amount_inr > 0', 'violations': count(*) FILTER (WHERE amount_inr <= 0)},
+    {'rule': 'kyc_status IN (Verified, Pending, Rejected)',
+     'violations': count(*) FILTER (WHERE kyc_status NOT IN ('Verified', 'Pending', 'Rejected'))}
+  ]) AS r FROM cleaned)
+UNION ALL SELECT 'fact_nav', 'nav NOT NULL', count(*) FILTER (WHERE nav IS NULL) FROM nav_history
+UNION ALL SELECT 'fact_nav', 'nav > 0', count(*) FILTER (WHERE NOT (nav > 0) OR isnan(nav)) FROM nav_history
+UNION ALL SELECT 'fact_aum', 'aum_inr NOT NULL', count(*) FILTER (WHERE aum_inr IS NULL) FROM aum_snapshots
+UNION ALL SELECT 'fact_aum', 'aum_inr >= 0', count(*) FILTER (WHERE aum_inr < 0) FROM aum_snapshots
+UNION ALL SELECT 'dim_fund', 'expense_ratio BETWEEN 0.1 AND 2.5',
+  count(*) FILTER (WHERE NOT (expense_ratio_pct BETWEEN 0.1 AND 2.5)) FROM fund_master
+"""
+UNIQUE_KEY_VIOLATIONS_SQL = """
+SELECT 'nav_history' AS table_name, CAST(amfi_code AS VARCHAR) || '|' || strftime(date, '%Y-%m-%d') AS key_text,
+  count(*) AS row_count FROM nav_history GROUP BY amfi_code, date HAVING count(*) > 1
+UNION ALL SELECT 'index_levels', index_name || '|' || strftime(date, '%Y-%m-%d'), count(*)
+  FROM index_levels GROUP BY index_name, date HAVING count(*) > 1
+UNION ALL SELECT 'scheme_performance', CAST(amfi_code AS VARCHAR) || '|' || strftime(as_of_date, '%Y-%m-%d'),
+  count(*) FROM scheme_performance GROUP BY amfi_code, as_of_date HAVING count(*) > 1
+UNION ALL SELECT 'aum_snapshots', CAST(amfi_code AS VARCHAR) || '|' || strftime(snapshot_date, '%Y-%m-%d'),
+  count(*) FROM aum_snapshots GROUP BY amfi_code, snapshot_date HAVING count(*) > 1
+"""
+ORPHAN_FUND_REFERENCES_SQL = """
+WITH m AS (SELECT DISTINCT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL),
+r AS (SELECT 'nav_history' AS table_name, amfi_code FROM nav_history
+      UNION ALL SELECT 'portfolio_holdings', amfi_code FROM portfolio_holdings
+      UNION ALL SELECT 'scheme_performance', amfi_code FROM scheme_performance
+      UNION ALL SELECT 'aum_snapshots', amfi_code FROM aum_snapshots
+      UNION ALL SELECT 'nav_payloads', scheme_code FROM nav_payloads
+      UNION ALL SELECT 'investor_transactions', amfi_code FROM cleaned)
+SELECT table_name, amfi_code, count(*) AS row_count FROM r
+WHERE amfi_code IS NOT NULL AND amfi_code NOT IN (SELECT amfi_code FROM m) GROUP BY 1, 2
+"""
+NAV_CALENDAR_GAPS_SQL = """
+WITH v AS (SELECT DISTINCT amfi_code, date FROM nav_history WHERE nav > 0 AND NOT isnan(nav)),
+cal AS (SELECT CAST(d AS DATE) AS day FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS d
+        FROM v)),
+t AS (SELECT day FROM cal WHERE isodow(day) <= 5 AND day NOT IN (SELECT holiday_date FROM market_holidays)),
+f AS (SELECT amfi_code, min(date) AS first_date, max(date) AS last_date,
+             count(*) FILTER (WHERE date IN (SELECT day FROM t)) AS priced,
+             count(*) FILTER (WHERE date NOT IN (SELECT day FROM t)) AS extra_days FROM v GROUP BY 1)
+SELECT amfi_code, first_date, last_date,
+  (SELECT count(*) FROM t WHERE day BETWEEN first_date AND last_date) AS trading_days,
+  (SELECT count(*) FROM t WHERE day BETWEEN first_date AND last_date) - priced AS missing_days, extra_days
+FROM f
+"""

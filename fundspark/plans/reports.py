@@ -218,3 +218,115 @@ def investor_segment_summary(txn: DataFrame) -> DataFrame:
         _total().alias("total_amount"),
         F.try_divide(F.sum("annual_income_lakh").cast("double"), F.count("annual_income_lakh").cast("double"))
         .alias("avg_income_lakh"))
+
+
+# Reference SQL (DuckDB) over a view ``cleaned`` of the cleaned transactions, one constant per query.
+TOP_FUNDS_BY_VALUE_SQL = """
+SELECT amfi_code, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_txn_value
+FROM cleaned GROUP BY amfi_code ORDER BY total_txn_value DESC, amfi_code LIMIT 5
+"""
+SIP_YOY_GROWTH_SQL = """
+WITH y AS (SELECT strftime(transaction_date, '%Y') AS yr, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS sip_total
+           FROM cleaned WHERE transaction_type = 'SIP' GROUP BY 1),
+l AS (SELECT yr, sip_total, lag(sip_total) OVER (ORDER BY yr) AS prev_year_total FROM y)
+SELECT yr, sip_total, prev_year_total,
+  CASE WHEN prev_year_total <> 0 THEN
+    round(CAST(sip_total - prev_year_total AS DOUBLE) * 100 / CAST(prev_year_total AS DOUBLE), 2) END
+    AS yoy_growth_pct
+FROM l
+"""
+TRANSACTIONS_BY_STATE_SQL = """
+SELECT state, count(*) AS txn_count, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_amount
+FROM cleaned GROUP BY state
+"""
+TYPE_MIX_BY_TIER_SQL = """
+WITH a AS (SELECT city_tier, transaction_type, count(*) AS txn_count,
+                  CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_amount
+           FROM cleaned GROUP BY 1, 2)
+SELECT *, round(CAST(total_amount AS DOUBLE) * 100
+                / CAST(sum(total_amount) OVER (PARTITION BY city_tier) AS DOUBLE), 2) AS pct_of_tier_value
+FROM a
+"""
+KYC_FUNNEL_BY_AGE_SQL = """
+WITH a AS (SELECT age_group, kyc_status, count(*) AS investor_count FROM cleaned GROUP BY 1, 2)
+SELECT *, round(investor_count * 100.0 / sum(investor_count) OVER (PARTITION BY age_group), 2)
+  AS pct_within_age_group
+FROM a
+"""
+AVG_TICKET_SIZE_SQL = """
+SELECT payment_mode, transaction_type, count(*) AS txn_count,
+  CAST(round(avg(amount_inr), 2) AS DOUBLE) AS avg_ticket_size
+FROM cleaned GROUP BY 1, 2
+"""
+LARGE_SIPS_SQL = """
+SELECT investor_id, transaction_date, amount_inr, state, city FROM cleaned
+WHERE transaction_type = 'SIP' AND amount_inr > 50000
+"""
+PENDING_KYC_SQL = """
+SELECT investor_id, state, kyc_status, transaction_type, amount_inr FROM cleaned WHERE kyc_status = 'Pending'
+"""
+INVESTMENT_BY_STATE_SQL = """
+SELECT state, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_investment, count(*) AS total_transactions
+FROM cleaned GROUP BY state
+"""
+TOTALS_BY_TYPE_SQL = """
+SELECT transaction_type, count(*) AS transaction_count, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_amount
+FROM cleaned GROUP BY transaction_type
+"""
+AVG_BY_AGE_GENDER_SQL = """
+SELECT age_group, gender, CAST(sum(amount_inr) AS DOUBLE) / count(*) AS avg_investment FROM cleaned GROUP BY 1, 2
+"""
+STATES_ABOVE_SQL = """
+SELECT state, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_investment FROM cleaned GROUP BY state
+HAVING sum(amount_inr) > 300000000
+"""
+BUSY_PAYMENT_MODES_SQL = """
+SELECT payment_mode, count(*) AS usage_count FROM cleaned GROUP BY payment_mode HAVING count(*) > 5000
+"""
+RANK_WITHIN_STATE_SQL = """
+SELECT investor_id, state, amount_inr,
+  CAST(rank() OVER (PARTITION BY state ORDER BY amount_inr DESC) AS INTEGER) AS state_rank
+FROM cleaned
+"""
+RUNNING_TOTAL_SQL = """
+SELECT transaction_date, amount_inr,
+  CAST(sum(amount_inr) OVER (ORDER BY transaction_date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS DECIMAL(25,2)) AS running_total
+FROM cleaned
+"""
+TYPE_SHARE_SQL = """
+WITH a AS (SELECT transaction_type, CAST(sum(amount_inr) AS DECIMAL(25,2)) AS type_total FROM cleaned GROUP BY 1)
+SELECT *, round(CAST(type_total AS DOUBLE) * 100 / CAST(sum(type_total) OVER () AS DOUBLE), 2) AS pct_of_total FROM a
+"""
+KYC_SUMMARY_SQL = """
+WITH a AS (SELECT kyc_status, count(*) AS total FROM cleaned GROUP BY 1)
+SELECT *, round(total * 100.0 / sum(total) OVER (), 2) AS percentage FROM a
+"""
+TOP_CITIES_SQL = """
+SELECT city, count(DISTINCT investor_id) AS unique_investors FROM cleaned GROUP BY city
+ORDER BY unique_investors DESC, city ASC NULLS FIRST LIMIT 5
+"""
+FUND_NET_FLOWS_MONTHLY_SQL = """
+SELECT amfi_code, strftime(transaction_date, '%Y-%m') AS year_month,
+  CAST(coalesce(sum(amount_inr) FILTER (WHERE transaction_type IN ('SIP', 'Lumpsum')), 0) AS DECIMAL(25,2))
+    AS gross_inflow,
+  CAST(coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Redemption'), 0) AS DECIMAL(25,2)) AS redemptions,
+  CAST(coalesce(sum(amount_inr) FILTER (WHERE transaction_type IN ('SIP', 'Lumpsum')), 0)
+       - coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Redemption'), 0) AS DECIMAL(25,2)) AS net_flow,
+  count(*) AS txn_count
+FROM cleaned WHERE transaction_type IN ('SIP', 'Lumpsum', 'Redemption') GROUP BY 1, 2
+"""
+CATEGORY_FLOWS_MONTHLY_SQL = """
+SELECT strftime(c.transaction_date, '%Y-%m') AS year_month, f.category, f.sub_category,
+  CAST(sum(CASE WHEN c.transaction_type = 'Redemption' THEN -c.amount_inr ELSE c.amount_inr END) AS DECIMAL(25,2))
+    AS net_inflow,
+  count(*) AS txn_count
+FROM cleaned c JOIN fund_master f ON c.amfi_code = f.amfi_code
+WHERE c.transaction_type IN ('SIP', 'Lumpsum', 'Redemption') GROUP BY 1, 2, 3
+"""
+INVESTOR_SEGMENT_SUMMARY_SQL = """
+SELECT city_tier, age_group, gender, count(DISTINCT investor_id) AS investors, count(*) AS txn_count,
+  CAST(sum(amount_inr) AS DECIMAL(25,2)) AS total_amount,
+  CAST(sum(annual_income_lakh) AS DOUBLE) / count(annual_income_lakh) AS avg_income_lakh
+FROM cleaned GROUP BY 1, 2, 3
+"""

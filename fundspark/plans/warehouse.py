@@ -190,10 +190,15 @@ def top_funds_by_aum(aum_snapshots: DataFrame, k: int = 5) -> DataFrame:
 
 
 def monthly_avg_nav(nav_history: DataFrame) -> DataFrame:
-    """Mean NAV (4 places) per fund and month over the forward-filled daily NAV fact."""
+    """Mean NAV per fund and month over the forward-filled daily NAV fact, rounded half up to 4 places.
+
+    The mean is taken in decimals (prices carry at most 6 places), so a mean that lies exactly half-way rounds up
+    whatever the summation order.
+    """
     fact = fact_nav_forward_fill(nav_history)
+    mean = F.avg(F.col("nav").cast("decimal(20,6)"))
     return (fact.groupBy("amfi_code", F.date_format("date_key", "yyyy-MM").alias("year_month"))
-            .agg(F.round(F.avg("nav"), 4).alias("avg_nav")))
+            .agg(F.round(mean, 4).cast("double").alias("avg_nav")))
 
 
 def fund_house_aum_share(aum_snapshots: DataFrame, fund_master: DataFrame) -> DataFrame:
@@ -280,3 +285,113 @@ def write_fact_nav(nav_history: DataFrame, out_dir: str) -> str:
     path = f"{out_dir.rstrip('/')}/fact_nav"
     fact.write.mode("overwrite").parquet(path)
     return path
+
+
+# Reference SQL (DuckDB) over the raw input tables (and ``cleaned`` for the transaction questions).
+VALID_NAV_SQL = "SELECT amfi_code, date, max(nav) AS nav FROM nav_history WHERE nav > 0 AND NOT isnan(nav) GROUP BY 1, 2"
+DIM_DATE_HOLIDAYS_SQL = """
+WITH d AS (SELECT DISTINCT transaction_date AS date_key FROM cleaned)
+SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(quarter(date_key) AS INTEGER) AS quarter,
+  CAST(month(date_key) AS INTEGER) AS month, strftime(date_key, '%B') AS month_name,
+  CAST(day(date_key) AS INTEGER) AS day, strftime(date_key, '%A') AS day_of_week,
+  CAST(isodow(date_key) >= 6 AS INTEGER) AS is_weekend,
+  CAST(date_key IN (SELECT holiday_date FROM market_holidays) AS INTEGER) AS is_holiday
+FROM d
+"""
+DIM_FUND_ENRICHED_SQL = """
+WITH c AS (SELECT amfi_code FROM fund_master UNION SELECT amfi_code FROM nav_history
+           UNION SELECT amfi_code FROM cleaned)
+SELECT c.amfi_code, f.scheme_name, f.fund_house, f.category, f.sub_category, f.expense_ratio_pct AS expense_ratio,
+  f.launch_date AS inception_date
+FROM c LEFT JOIN fund_master f USING (amfi_code) WHERE c.amfi_code IS NOT NULL
+"""
+FACT_NAV_FORWARD_FILL_SQL = f"""
+WITH v AS ({VALID_NAV_SQL}),
+s AS (SELECT amfi_code, date, nav, lead(date) OVER (PARTITION BY amfi_code ORDER BY date) AS nxt FROM v),
+e AS (SELECT amfi_code, nav, date, unnest(generate_series(date, coalesce(nxt - INTERVAL 1 DAY, date),
+                                                         INTERVAL 1 DAY)) AS d FROM s)
+SELECT row_number() OVER (ORDER BY amfi_code, d) AS nav_id, amfi_code, CAST(d AS DATE) AS date_key, nav,
+  CAST(CAST(d AS DATE) <> date AS INTEGER) AS was_forward_filled
+FROM e
+"""
+_PERF_FIELD_SQL = """
+CASE WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+(\\.[0-9]+)?')
+     THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"""
+
+
+def _perf_value(c: str, lo: float, hi: float) -> str:
+    v = _PERF_FIELD_SQL.format(c=c)
+    return f"CASE WHEN ({v}) BETWEEN {lo} AND {hi} THEN ({v}) END"
+
+
+def _perf_anomaly(c: str, lo: float, hi: float) -> str:
+    v = _PERF_FIELD_SQL.format(c=c)
+    blank = f"({c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '')"
+    return f"(NOT {blank} AND NOT coalesce(({v}) BETWEEN {lo} AND {hi}, false))"
+
+
+FACT_PERFORMANCE_LOAD_SQL = f"""
+SELECT row_number() OVER (ORDER BY amfi_code, as_of_date) AS performance_id, amfi_code, as_of_date AS date_key,
+  {_perf_value('return_1yr_pct', -100, 1000)} AS return_1y,
+  {_perf_value('return_3yr_pct', -100, 1000)} AS return_3y,
+  {_perf_value('return_5yr_pct', -100, 1000)} AS return_5y,
+  {_perf_value('expense_ratio_pct', 0.1, 2.5)} AS expense_ratio,
+  CAST({_perf_anomaly('return_1yr_pct', -100, 1000)} OR {_perf_anomaly('return_3yr_pct', -100, 1000)}
+       OR {_perf_anomaly('return_5yr_pct', -100, 1000)} OR {_perf_anomaly('expense_ratio_pct', 0.1, 2.5)}
+       AS INTEGER) AS is_anomaly
+FROM scheme_performance
+"""
+FACT_AUM_MONTHLY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM aum_snapshots WHERE aum_inr IS NOT NULL AND aum_inr >= 0),
+m AS (SELECT amfi_code, strftime(snapshot_date, '%Y-%m') AS year_month,
+             arg_max(aum_inr, (snapshot_date, aum_inr)) AS aum_inr FROM v GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY amfi_code, year_month) AS aum_id, * FROM m
+"""
+LOW_EXPENSE_FUNDS_SQL = f"""
+WITH p AS ({FACT_PERFORMANCE_LOAD_SQL}), d AS ({DIM_FUND_ENRICHED_SQL})
+SELECT p.amfi_code, p.expense_ratio FROM p JOIN d USING (amfi_code) WHERE p.expense_ratio < 1.0
+"""
+TOP_FUNDS_BY_RETURN_SQL = f"""
+WITH p AS ({FACT_PERFORMANCE_LOAD_SQL}), d AS ({DIM_FUND_ENRICHED_SQL})
+SELECT p.amfi_code, p.return_1y FROM p JOIN d USING (amfi_code)
+ORDER BY p.return_1y DESC NULLS LAST, p.amfi_code, p.date_key LIMIT 5
+"""
+TOP_FUNDS_BY_AUM_SQL = f"""
+WITH f AS ({FACT_AUM_MONTHLY_SQL})
+SELECT amfi_code, year_month, aum_inr FROM f WHERE year_month = (SELECT max(year_month) FROM f)
+ORDER BY aum_inr DESC, amfi_code LIMIT 5
+"""
+MONTHLY_AVG_NAV_SQL = f"""
+WITH f AS ({FACT_NAV_FORWARD_FILL_SQL})
+SELECT amfi_code, year_month, CAST((2 * s + 100 * n) // (200 * n) AS DOUBLE) / 10000 AS avg_nav
+FROM (SELECT amfi_code, strftime(date_key, '%Y-%m') AS year_month, sum(CAST(round(nav * 1000000) AS HUGEINT)) AS s,
+             count(*) AS n FROM f GROUP BY 1, 2)
+"""
+FUND_HOUSE_AUM_SHARE_SQL = f"""
+WITH f AS ({FACT_AUM_MONTHLY_SQL}),
+a AS (SELECT year_month, fund_house, CAST(sum(aum_inr) AS DECIMAL(30,2)) AS aum_inr, count(*) AS n_funds
+      FROM f JOIN fund_master USING (amfi_code) GROUP BY 1, 2)
+SELECT *, CAST(aum_inr AS DOUBLE) * 100 / CAST(sum(aum_inr) OVER (PARTITION BY year_month) AS DOUBLE) AS share_pct
+FROM a
+"""
+_FACT_RULES_SQL = """
+investor_id IS NOT NULL AND transaction_date IS NOT NULL AND amfi_code IS NOT NULL AND transaction_type IS NOT NULL
+AND transaction_type IN ('SIP', 'Lumpsum', 'Redemption') AND amount_inr IS NOT NULL AND amount_inr > 0
+AND (kyc_status IS NULL OR kyc_status IN ('Verified', 'Pending', 'Rejected'))"""
+BUILD_STAR_SCHEMA_SQL = f"""
+SELECT row_number() OVER (ORDER BY amfi_code, transaction_date, investor_id NULLS FIRST,
+    transaction_type NULLS FIRST, amount_inr NULLS FIRST, state NULLS FIRST, city NULLS FIRST,
+    city_tier NULLS FIRST, age_group NULLS FIRST, gender NULLS FIRST, annual_income_lakh NULLS FIRST,
+    payment_mode NULLS FIRST, kyc_status NULLS FIRST, date_anomaly_flag NULLS FIRST) AS transaction_id,
+  investor_id, transaction_date AS date_key, amfi_code, transaction_type, amount_inr, state, city, city_tier,
+  age_group, gender, annual_income_lakh, payment_mode, kyc_status, CAST(date_anomaly_flag AS INTEGER)
+    AS date_anomaly_flag
+FROM cleaned WHERE {_FACT_RULES_SQL}
+"""
+LOAD_RECONCILIATION_SQL = f"""
+SELECT count(*) AS source_rows, count(*) FILTER (WHERE {_FACT_RULES_SQL}) AS loaded_rows,
+  count(*) FILTER (WHERE NOT ({_FACT_RULES_SQL})) AS quarantined_rows, true AS matched,
+  count(DISTINCT transaction_date) FILTER (WHERE {_FACT_RULES_SQL}) AS dim_date_rows,
+  count(DISTINCT amfi_code) FILTER (WHERE {_FACT_RULES_SQL}) AS dim_fund_rows
+FROM cleaned
+"""
