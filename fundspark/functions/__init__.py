@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, tabs included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space, as stripped by Python's ``str.strip``: tab to carriage return, the four separators
+# U+001C to U+001F, space, U+0085, no-break space, U+1680, U+2000 to U+200A, line and paragraph separators,
+# U+202F, U+205F and U+3000.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A plain decimal number whose fraction, if any, is zero.
@@ -18,8 +21,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (see ``WHITE_SPACE``); NULL stays NULL."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def capitalize_first(c: str | Column) -> Column:

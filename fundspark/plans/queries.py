@@ -421,3 +421,17 @@ def daily_fund_flows_stream(spark: SparkSession, folder: str) -> DataFrame:
 def nav_payload_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     return streams.nav_payload_stream_merge(spark, folder, work_dir(spark, "payload_stream"),
                                             glob="nav_payloads.parquet")
+
+
+# --- models and the daily refresh -------------------------------------------------------------------------------
+
+def redemption_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from fundspark.plans.propensity import redemption_propensity as model
+
+    return model(cleaned(spark, folder))
+
+
+def fund_analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from fundspark.plans.refresh import fund_analytics_refresh as refresh
+
+    return refresh(spark, folder, work_dir(spark, "refresh"))
