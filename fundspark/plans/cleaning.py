@@ -88,9 +88,13 @@ def parse_rows(deduped: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         (kyc.isNull() | ~F.lower(kyc).isin(*KYC_STATUSES)).alias("_unknown_kyc"),
         "_copies",
     )
-    drop_step = (F.when(F.col("amount_inr").isNull(), STEP_AMOUNT)
-                 .when(F.col("_ts").isNull(), STEP_DATE)
-                 .when(F.col("amfi_code").isNull(), STEP_FUND_CODE))
+    first_failure = (F.when(F.col("amount_inr").isNull(), STEP_AMOUNT)
+                     .when(F.col("_ts").isNull(), STEP_DATE)
+                     .when(F.col("amfi_code").isNull(), STEP_FUND_CODE))
+    # Every distinct row has at least one copy. Tying the step to the copy count keeps a filter on it above the
+    # de-duplicating aggregate, so the text is parsed once per distinct row after the shuffle instead of being
+    # parsed again below it.
+    drop_step = F.when(F.col("_copies") >= 1, first_failure)
     return parsed.select(
         "*",
         F.to_date("_ts").alias("transaction_date"),
