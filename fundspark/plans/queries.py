@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, warehouse
-from fundspark.session import work_dir
+from fundspark.session import ensure_checkpoint_dir, work_dir
 from fundspark.sources.payloads import nav_payload_flatten as flatten_payloads
 from fundspark.sources.tables import Tables
 from fundspark.streaming import jobs as streams
@@ -24,6 +24,13 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_transactions(_t(spark, folder).investor_transactions)
 
 
+def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned transactions written once to the checkpoint folder, for jobs that read them in several passes
+    (a ranking or numbering pass and the final join, or model fitting)."""
+    ensure_checkpoint_dir(spark)
+    return cleaned(spark, folder).checkpoint(eager=True)
+
+
 # --- cleaning and loading ---------------------------------------------------------------------------------------
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +42,7 @@ def transaction_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.build_star_schema(cleaned(spark, folder))
+    return warehouse.build_star_schema(cleaned_once(spark, folder))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,11 +150,11 @@ def busy_payment_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_within_state(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rank_within_state(cleaned(spark, folder))
+    return reports.rank_within_state(cleaned_once(spark, folder))
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_total(cleaned(spark, folder))
+    return reports.running_total(cleaned_once(spark, folder))
 
 
 def type_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +435,7 @@ def nav_payload_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
 def redemption_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from fundspark.plans.propensity import redemption_propensity as model
 
-    return model(cleaned(spark, folder))
+    return model(cleaned_once(spark, folder))
 
 
 def fund_analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
