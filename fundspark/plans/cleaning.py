@@ -168,11 +168,14 @@ def write_cleaned(raw: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF) -> d
     return {"cleaned": cleaned_path, "log": log_path}
 
 
-# Reference SQL (DuckDB) of the cleaned transactions, over a view ``investor_transactions`` of the raw table.
-CLEANED_TRANSACTIONS_SQL = r"""
-WITH raw AS (SELECT DISTINCT * FROM investor_transactions),
+# Reference SQL (DuckDB) over a view ``investor_transactions`` of the raw table: the parse of each distinct raw row
+# (with its number of copies), the cleaned transactions, and the cleaning log.
+PARSED_TRANSACTIONS_SQL = r"""
+WITH raw AS (SELECT investor_id, transaction_date, amfi_code, transaction_type, amount_inr, state, city, city_tier,
+                    age_group, gender, annual_income_lakh, payment_mode, kyc_status, count(*) AS copies
+             FROM investor_transactions GROUP BY ALL),
 s AS (
-  SELECT
+  SELECT copies,
     regexp_replace(investor_id, '^\s+|\s+$', '', 'g') AS investor_id,
     regexp_replace(transaction_date, '^\s+|\s+$', '', 'g') AS d,
     regexp_replace(amfi_code, '^\s+|\s+$', '', 'g') AS c,
@@ -197,15 +200,47 @@ p AS (
     CASE WHEN regexp_full_match(c, '[+-]?[0-9]+(\.0+)?')
          THEN try_cast(regexp_replace(c, '\.0+$', '') AS BIGINT) END AS code,
     CASE WHEN regexp_full_match(inc, '[+-]?[0-9]+(\.[0-9]+)?')
-         THEN try_cast(round(try_cast(inc AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END AS income
+         THEN try_cast(round(try_cast(inc AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END AS income,
+    CASE lower(t) WHEN 'sip' THEN 'SIP' WHEN 'lumpsum' THEN 'Lumpsum' WHEN 'redemption' THEN 'Redemption' ELSE t END
+      AS type_std
   FROM s
+),
+tagged AS (
+  SELECT *, CASE WHEN amount IS NULL OR NOT amount > 0 THEN 5 WHEN ts IS NULL THEN 6 WHEN code IS NULL THEN 9 END
+    AS drop_step
+  FROM p
 )
-SELECT investor_id, CAST(ts AS DATE) AS transaction_date, code AS amfi_code,
-  CASE lower(t) WHEN 'sip' THEN 'SIP' WHEN 'lumpsum' THEN 'Lumpsum' WHEN 'redemption' THEN 'Redemption' ELSE t END
-    AS transaction_type,
+"""
+CLEANED_TRANSACTIONS_SQL = PARSED_TRANSACTIONS_SQL + """
+SELECT investor_id, CAST(ts AS DATE) AS transaction_date, code AS amfi_code, type_std AS transaction_type,
   amount AS amount_inr, state, city, city_tier, age_group, gender, income AS annual_income_lakh, payment_mode,
-  upper(left(k, 1)) || lower(substr(k, 2)) AS kyc_status,
-  ts > TIMESTAMP '2026-07-30 00:00:00' AS date_anomaly_flag
-FROM p
-WHERE amount > 0 AND ts IS NOT NULL AND code IS NOT NULL
+  upper(left(k, 1)) || lower(substr(k, 2)) AS kyc_status, ts > TIMESTAMP '2026-07-30 00:00:00' AS date_anomaly_flag
+FROM tagged
+WHERE drop_step IS NULL
+"""
+TRANSACTION_CLEANING_LOG_SQL = PARSED_TRANSACTIONS_SQL + """
+, f AS (SELECT *, (drop_step IS NULL OR drop_step = 9) AS reached FROM tagged),
+a AS (SELECT sum(copies) AS loaded, count(*) AS distinct_rows,
+        count(*) FILTER (WHERE type_std IS NULL OR type_std NOT IN ('SIP', 'Lumpsum', 'Redemption')) AS unknown_type,
+        count(*) FILTER (WHERE drop_step = 5) AS bad_amount, count(*) FILTER (WHERE drop_step = 6) AS bad_date,
+        count(*) FILTER (WHERE reached AND ts > TIMESTAMP '2026-07-30 00:00:00') AS future,
+        min(CAST(ts AS DATE)) FILTER (WHERE reached AND ts > TIMESTAMP '2026-07-30 00:00:00') AS fmin,
+        max(CAST(ts AS DATE)) FILTER (WHERE reached AND ts > TIMESTAMP '2026-07-30 00:00:00') AS fmax,
+        count(*) FILTER (WHERE reached AND (k IS NULL OR lower(k) NOT IN ('verified', 'pending', 'rejected')))
+          AS unknown_kyc,
+        count(*) FILTER (WHERE drop_step = 9) AS bad_code, count(*) FILTER (WHERE drop_step IS NULL) AS final
+      FROM f)
+SELECT 1 AS step, 'rows_loaded' AS metric, CAST(loaded AS VARCHAR) AS value FROM a
+UNION ALL SELECT 2, 'exact_duplicates_removed', CAST(loaded - distinct_rows AS VARCHAR) FROM a
+UNION ALL SELECT 3, 'type:' || coalesce(type_std, 'NULL'), CAST(count(*) AS VARCHAR) FROM tagged GROUP BY type_std
+UNION ALL SELECT 4, 'unknown_type_rows', CAST(unknown_type AS VARCHAR) FROM a
+UNION ALL SELECT 5, 'invalid_amount_rows', CAST(bad_amount AS VARCHAR) FROM a
+UNION ALL SELECT 6, 'unparseable_date_rows', CAST(bad_date AS VARCHAR) FROM a
+UNION ALL SELECT 7, 'future_dated_rows', CAST(future AS VARCHAR) FROM a
+UNION ALL SELECT 7, 'future_min_date', strftime(fmin, '%Y-%m-%d') FROM a
+UNION ALL SELECT 7, 'future_max_date', strftime(fmax, '%Y-%m-%d') FROM a
+UNION ALL SELECT 8, 'unknown_kyc_rows', CAST(unknown_kyc AS VARCHAR) FROM a
+UNION ALL SELECT 9, 'invalid_fund_code_rows', CAST(bad_code AS VARCHAR) FROM a
+UNION ALL SELECT 10, 'final_rows', CAST(final AS VARCHAR) FROM a
+UNION ALL SELECT 10, 'removed_rows', CAST(loaded - final AS VARCHAR) FROM a
 """

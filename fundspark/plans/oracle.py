@@ -52,13 +52,17 @@ def _name(constant: str) -> str:
 
 def with_cleaned(sql: str) -> str:
     """Prefix a statement over ``cleaned`` with the cleaning as a common table expression."""
-    return f"WITH cleaned AS ({cleaning.CLEANED_TRANSACTIONS_SQL})\n{sql.strip()}" if not sql.lstrip().upper() \
-        .startswith("WITH") else f"WITH cleaned AS ({cleaning.CLEANED_TRANSACTIONS_SQL}),\n{sql.strip()[4:]}"
+    body = sql.strip()
+    head = f"WITH cleaned AS ({cleaning.CLEANED_TRANSACTIONS_SQL})"
+    if body.upper().startswith("WITH "):
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
 
 
 def reference_sql() -> dict[str, str]:
     """Query name → DuckDB SQL over views named like the input tables."""
-    out = {"clean_transactions": cleaning.CLEANED_TRANSACTIONS_SQL.strip()}
+    out = {"clean_transactions": cleaning.CLEANED_TRANSACTIONS_SQL.strip(),
+           "transaction_cleaning_log": cleaning.TRANSACTION_CLEANING_LOG_SQL.strip()}
     for module, constant in _CLEANED:
         out[_name(constant)] = with_cleaned(getattr(module, constant))
     for module, constant in _RAW:
