@@ -353,3 +353,13 @@ SELECT amfi_code, first_date, last_date,
   (SELECT count(*) FROM t WHERE day BETWEEN first_date AND last_date) - priced AS missing_days, extra_days
 FROM f
 """
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of ``col`` (NULL is a value), largest first."""
+    return df.groupBy(col).agg(_count().alias("count")).orderBy(F.col("count").desc(), F.col(col).asc_nulls_first())
+
+
+def preview(df: DataFrame, n: int = 5) -> list:
+    """The first ``n`` rows, for a look at a table's content."""
+    return df.limit(n).collect()

@@ -200,7 +200,7 @@ def investor_fund_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def investor_xirr(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.investor_xirr(cleaned(spark, folder), _t(spark, folder).nav_history)
+    return investors.investor_xirr(cleaned_once(spark, folder), _t(spark, folder).nav_history)
 
 
 def sip_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
