@@ -27,7 +27,7 @@ _CLEANED = [
 _RAW = [
     (warehouse, "FACT_NAV_FORWARD_FILL_SQL"), (warehouse, "FACT_PERFORMANCE_LOAD_SQL"),
     (warehouse, "FACT_AUM_MONTHLY_SQL"), (warehouse, "TOP_FUNDS_BY_AUM_SQL"), (warehouse, "MONTHLY_AVG_NAV_SQL"),
-    (warehouse, "FUND_HOUSE_AUM_SHARE_SQL"),
+    (warehouse, "FUND_HOUSE_AUM_SHARE_SQL"), (warehouse, "AUM_GROWTH_MONTHLY_SQL"),
     (holdings, "HOLDINGS_SECTOR_EXPOSURE_SQL"), (holdings, "HOLDINGS_TOP_POSITIONS_SQL"),
     (holdings, "HOLDINGS_CONCENTRATION_SQL"), (holdings, "HOLDINGS_WEIGHT_TOTALS_SQL"),
     (holdings, "STOCK_OWNERSHIP_BREADTH_SQL"), (holdings, "FUND_OVERLAP_PAIRS_SQL"),
@@ -42,6 +42,7 @@ _RAW = [
     (performance, "MAX_DRAWDOWN_SQL"), (performance, "PERCENTILE_SCORES_SQL"), (performance, "FUND_SCORECARD_SQL"),
     (performance, "TOP_SCORED_FUNDS_SQL"), (performance, "REBASED_GROWTH_SQL"), (performance, "TRACKING_ERROR_SQL"),
     (performance, "REPORTED_VS_COMPUTED_METRICS_SQL"), (performance, "MAP_BENCHMARKS_SQL"),
+    (performance, "CATEGORY_PERFORMANCE_SUMMARY_SQL"),
     (navfeed, "NAV_PAYLOAD_FLATTEN_SQL"), (navfeed, "NAV_HISTORY_UPSERT_SQL"), (navfeed, "NAV_REVISION_AUDIT_SQL"),
 ]
 

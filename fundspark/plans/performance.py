@@ -596,3 +596,27 @@ SELECT f.benchmark, b.index_name, b.is_proxy, f.n_funds
 FROM (SELECT benchmark, count(*) AS n_funds FROM fund_master GROUP BY 1) f LEFT JOIN benchmark_map b
   ON f.benchmark = b.benchmark
 """
+
+
+def category_performance_summary(nav_history: DataFrame, index_levels: DataFrame, fund_master: DataFrame,
+                                 benchmark_map: DataFrame) -> DataFrame:
+    """Per fund category (NULL is a group): funds, funds with a 3-year CAGR, and the mean, smallest and largest
+    3-year CAGR, Sharpe ratio and maximum drawdown of its funds; a peer-group view of the scorecard inputs."""
+    base = scorecard_inputs(nav_history, index_levels, fund_master, benchmark_map)
+    return base.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_funds"), F.count("CAGR_3Y").alias("n_with_cagr_3y"),
+        F.avg("CAGR_3Y").alias("avg_cagr_3y"), F.min("CAGR_3Y").alias("min_cagr_3y"),
+        F.max("CAGR_3Y").alias("max_cagr_3y"), F.avg("Sharpe_Ratio").alias("avg_sharpe"),
+        F.avg("Max_Drawdown").alias("avg_max_drawdown"), F.min("Max_Drawdown").alias("worst_max_drawdown"))
+
+
+CATEGORY_PERFORMANCE_SUMMARY_SQL = f"""
+WITH base AS (
+  SELECT f.amfi_code, f.category, c.CAGR_3Y, s.Sharpe_Ratio, d.Max_Drawdown
+  FROM fund_master f LEFT JOIN ({_CAGR}) c USING (amfi_code) LEFT JOIN ({_SHARPE}) s USING (amfi_code)
+  LEFT JOIN ({_MAX_DD}) d USING (amfi_code))
+SELECT category, count(*) AS n_funds, count(CAGR_3Y) AS n_with_cagr_3y, avg(CAGR_3Y) AS avg_cagr_3y,
+  min(CAGR_3Y) AS min_cagr_3y, max(CAGR_3Y) AS max_cagr_3y, avg(Sharpe_Ratio) AS avg_sharpe,
+  avg(Max_Drawdown) AS avg_max_drawdown, min(Max_Drawdown) AS worst_max_drawdown
+FROM base GROUP BY category
+"""

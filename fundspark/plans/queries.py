@@ -442,3 +442,12 @@ def fund_analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from fundspark.plans.refresh import fund_analytics_refresh as refresh
 
     return refresh(spark, folder, work_dir(spark, "refresh"))
+
+
+def aum_growth_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.aum_growth_monthly(_t(spark, folder).aum_snapshots)
+
+
+def category_performance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return performance.category_performance_summary(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map)

@@ -395,3 +395,27 @@ SELECT count(*) AS source_rows, count(*) FILTER (WHERE {_FACT_RULES_SQL}) AS loa
   count(DISTINCT amfi_code) FILTER (WHERE {_FACT_RULES_SQL}) AS dim_fund_rows
 FROM cleaned
 """
+
+
+def aum_growth_monthly(aum_snapshots: DataFrame) -> DataFrame:
+    """Per fund and month of the monthly AUM fact: the AUM, the previous month present for that fund and the percent
+    growth since then (NULL for the fund's first month or a zero base). The window runs per fund, whose months are
+    bounded by the calendar."""
+    fact = fact_aum_monthly(aum_snapshots)
+    w = Window.partitionBy("amfi_code").orderBy("year_month")
+    prev = fact.select("amfi_code", "year_month", "aum_inr",
+                       F.lag("year_month").over(w).alias("prev_year_month"),
+                       F.lag("aum_inr").over(w).alias("prev_aum_inr"))
+    growth = F.try_divide((F.col("aum_inr") - F.col("prev_aum_inr")).cast("double") * 100,
+                          F.col("prev_aum_inr").cast("double"))
+    return prev.withColumn("growth_pct", growth)
+
+
+AUM_GROWTH_MONTHLY_SQL = f"""
+WITH f AS ({FACT_AUM_MONTHLY_SQL}),
+l AS (SELECT amfi_code, year_month, aum_inr,
+             lag(year_month) OVER (PARTITION BY amfi_code ORDER BY year_month) AS prev_year_month,
+             lag(aum_inr) OVER (PARTITION BY amfi_code ORDER BY year_month) AS prev_aum_inr FROM f)
+SELECT *, CASE WHEN prev_aum_inr <> 0 THEN CAST(aum_inr - prev_aum_inr AS DOUBLE) * 100 / CAST(prev_aum_inr AS DOUBLE)
+  END AS growth_pct FROM l
+"""
