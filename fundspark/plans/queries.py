@@ -7,7 +7,6 @@ transaction queries read the cleaned transactions, as the reports of a data team
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, warehouse
 from fundspark.session import ensure_checkpoint_dir, work_dir

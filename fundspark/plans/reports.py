@@ -69,9 +69,14 @@ def kyc_funnel_by_age(txn: DataFrame) -> DataFrame:
 
 
 def avg_ticket_size(txn: DataFrame) -> DataFrame:
-    """Count and mean amount (2 places, halves away from zero) per payment mode and type."""
+    """Count and mean amount (2 places, halves away from zero) per payment mode and type.
+
+    The mean is the exact decimal quotient of the sum by the count (15 places), so rounding it to cents cannot be
+    thrown off by an earlier rounding.
+    """
+    mean = F.sum("amount_inr") / _count().cast("decimal(20,0)")
     return (txn.groupBy("payment_mode", "transaction_type")
-            .agg(_count().alias("txn_count"), F.round(F.avg("amount_inr"), 2).cast("double").alias("avg_ticket_size"))
+            .agg(_count().alias("txn_count"), F.round(mean, 2).cast("double").alias("avg_ticket_size"))
             .orderBy(F.col("payment_mode").asc_nulls_first(), F.col("transaction_type").asc_nulls_first()))
 
 
@@ -255,7 +260,7 @@ FROM a
 """
 AVG_TICKET_SIZE_SQL = """
 SELECT payment_mode, transaction_type, count(*) AS txn_count,
-  CAST(round(avg(amount_inr), 2) AS DOUBLE) AS avg_ticket_size
+  CAST((2 * sum(CAST(amount_inr * 100 AS HUGEINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_ticket_size
 FROM cleaned GROUP BY 1, 2
 """
 LARGE_SIPS_SQL = """
