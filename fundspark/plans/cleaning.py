@@ -48,18 +48,23 @@ def dedupe_raw(raw: DataFrame) -> DataFrame:
 
 
 def standard_type(c: Column) -> Column:
+    """Stripped type, mapped case-insensitively to its canonical spelling; unknown values stay as stripped."""
     s = strip(c)
-    mapping = F.create_map(*[F.lit(x) for kv in TRANSACTION_TYPES.items() for x in kv])
-    return F.coalesce(F.try_element_at(mapping, F.lower(s)), s)
+    low = F.lower(s)
+    out = None
+    for key, canonical in TRANSACTION_TYPES.items():
+        out = F.when(low == key, F.lit(canonical)) if out is None else out.when(low == key, F.lit(canonical))
+    return out.otherwise(s)
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Timestamp (no time zone) of an ISO date with an optional time of day; NULL when not a real date."""
+    """Timestamp (no time zone) of an ISO date with an optional time of day; NULL when not a real date.
+
+    The pattern fixes the shape; Spark's own string-to-timestamp cast then rejects impossible dates and times
+    (31 April, 29 February outside leap years, hour 24) without a per-row formatter.
+    """
     t = strip(text)
-    parsed = (F.when(F.length(t) == 10, F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
-              .when(F.substring(t, 11, 1) == "T", F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
-              .otherwise(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
-    return F.when(t.rlike(DATE_TEXT), parsed.cast("timestamp_ntz"))
+    return F.when(t.rlike(DATE_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def tag_transactions(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
