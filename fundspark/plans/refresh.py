@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.operators.series import valid_nav
 from fundspark.plans import navfeed, performance, quality, warehouse
 from fundspark.sources.sinks import write_report
 from fundspark.sources.tables import Tables
@@ -22,7 +23,8 @@ def fund_analytics_refresh(spark: SparkSession, folder: str, out_dir: str, top_k
     t = Tables(spark, folder)
     base = out_dir.rstrip("/")
     merged = navfeed.upsert_nav_table(spark, t.nav_history, t.nav_payloads, f"{base}/nav_table", full=True)
-    prices = merged.select("amfi_code", "date", "nav")
+    # Valid merged prices, materialised once: every metric below reads them.
+    prices = valid_nav(merged.select("amfi_code", "date", "nav")).checkpoint(eager=True)
     quality.require_equal_keys(t.fund_master, prices)
     warehouse.write_fact_nav(prices, base)
     card = performance.fund_scorecard(prices, t.index_levels, t.fund_master, t.benchmark_map)
