@@ -24,8 +24,8 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned transactions written once to the checkpoint folder, for jobs that read them in several passes
-    (a ranking or numbering pass and the final join, or model fitting)."""
+    """The cleaned transactions written once to the checkpoint folder, for jobs that read them in several passes or
+    branches (a ranking or numbering pass and the final join, lookups joined back to the rows, model fitting)."""
     ensure_checkpoint_dir(spark)
     return cleaned(spark, folder).checkpoint(eager=True)
 
@@ -169,7 +169,7 @@ def top_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_investors_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_investors_by_city(cleaned(spark, folder))
+    return reports.approx_distinct_investors_by_city(cleaned_once(spark, folder))
 
 
 # --- investor analytics -----------------------------------------------------------------------------------------
@@ -183,7 +183,7 @@ def category_flows_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sip_book_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.sip_book_monthly(cleaned(spark, folder))
+    return investors.sip_book_monthly(cleaned_once(spark, folder))
 
 
 def investor_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,11 +191,11 @@ def investor_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_folio_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.monthly_folio_counts(cleaned(spark, folder))
+    return investors.monthly_folio_counts(cleaned_once(spark, folder))
 
 
 def investor_fund_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.investor_fund_positions(cleaned(spark, folder), _t(spark, folder).nav_history)
+    return investors.investor_fund_positions(cleaned_once(spark, folder), _t(spark, folder).nav_history)
 
 
 def investor_xirr(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +203,7 @@ def investor_xirr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sip_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.sip_cohort_retention(cleaned(spark, folder))
+    return investors.sip_cohort_retention(cleaned_once(spark, folder))
 
 
 # --- returns and risk -------------------------------------------------------------------------------------------
