@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from fundspark.llm.common import table
 from fundspark.llm.mixing import mix_sources
+from fundspark.llm.neardup import near_duplicates
 from fundspark.llm.packing import place_pieces, tokenised_pieces
+from fundspark.llm.passages import remove_repeated_passages
 from fundspark.llm.sharding import shard_documents
+from fundspark.llm.substrings import remove_repeated_substrings
 from fundspark.llm.common import stored
 
 
@@ -40,3 +43,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into as few 4096-token training sequences as possible."""
     pieces = stored(tokenised_pieces(table(spark, folder, "documents"), vocabulary_path()), "pieces")
     return place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of copies and near copies among all documents, with the one to keep."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def first_occurrence_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document already holds."""
+    kept = remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once in the corpus."""
+    kept = remove_repeated_substrings(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
