@@ -17,6 +17,9 @@ from fundspark.llm.packing import place_pieces, tokenised_pieces
 from fundspark.llm.passages import remove_repeated_passages
 from fundspark.llm.sharding import shard_documents
 from fundspark.llm.substrings import remove_repeated_substrings
+from fundspark.llm.topk import top_inner_products
+from fundspark.llm.vectordups import near_duplicate_vectors
+from fundspark.llm.vectors import usable
 from fundspark.llm.common import stored
 
 
@@ -60,3 +63,16 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 200 bytes that occur more than once in the corpus."""
     kept = remove_repeated_substrings(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most similar to every hundredth one, by inner product of components in steps of 1/1024."""
+    rows = table(spark, folder, "embeddings").where(usable("embedding")).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    found = top_inner_products(rows, rows.where(F.col("id") % 100 == 0), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near duplicates among all embeddings of the same label, with the one to keep of each group."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.93)
