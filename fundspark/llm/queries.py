@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm.common import table
@@ -15,6 +15,7 @@ from fundspark.llm.mixing import mix_sources
 from fundspark.llm.neardup import near_duplicates
 from fundspark.llm.packing import place_pieces, tokenised_pieces
 from fundspark.llm.passages import remove_repeated_passages
+from fundspark.llm.personal import personal_spans
 from fundspark.llm.sharding import shard_documents
 from fundspark.llm.substrings import remove_repeated_substrings
 from fundspark.llm.topk import top_inner_products
@@ -76,3 +77,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among all embeddings of the same label, with the one to keep of each group."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts per kind and a digest of the spans found by form."""
+    spans = personal_spans(table(spark, folder, "documents"))
+
+    def joined(kept: Column) -> Column:
+        return F.array_join(F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda s: s["kind"] != "term")
+    return spans.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined(by_form), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
