@@ -19,6 +19,7 @@ from fundspark.llm.personal import personal_spans
 from fundspark.llm.sharding import shard_documents
 from fundspark.llm.substrings import remove_repeated_substrings
 from fundspark.llm.topk import top_inner_products
+from fundspark.llm.toxicity import score_toxicity, train_chain
 from fundspark.llm.vectordups import near_duplicate_vectors
 from fundspark.llm.vectors import usable
 from fundspark.llm.common import stored
@@ -92,3 +93,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     by_form = F.filter("spans", lambda s: s["kind"] != "term")
     return spans.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined(by_form), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of all documents whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, with the offending words; documents from 0.3 on count as toxic."""
+    docs = table(spark, folder, "documents")
+    chain = train_chain(docs, table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+    scored = score_toxicity(docs.select("doc_id", "text"), chain)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"),
+                         "toxicity.toxic_words", "toxicity.spans")
