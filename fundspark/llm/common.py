@@ -35,7 +35,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     same rows. The files stay with the checkpoint folder, which the cluster clears when the application is done.
     """
     path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from fundspark.llm.common import stored, with_package
 from fundspark.llm.hashing import mixed, window_hashes
 
 GRAM = 24
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def anchored_runs(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,9 +233,11 @@ def remove_repeated_substrings(docs: DataFrame, width: int = 200, most_pieces: i
         F.first("windows").alias("windows"), F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes"))
     crowded = stored(stretches.select("anchor", "piece").distinct().groupBy("anchor").count()
                      .where(F.col("count") > most_pieces).select("anchor"), "crowded")
-    found = _sorted_repeats(pieces.join(crowded, "anchor", "left_anti"), width)
-    if not crowded.isEmpty():
-        found = found.union(_counted_repeats(pieces.join(crowded, "anchor", "left_semi"), width))
+    if crowded.isEmpty():
+        found = _sorted_repeats(pieces, width)
+    else:
+        found = _sorted_repeats(pieces.join(crowded, "anchor", "left_anti"), width).union(
+            _counted_repeats(pieces.join(crowded, "anchor", "left_semi"), width))
     spans = (stretches.select("anchor", "piece", "doc_id", "first").join(found, ["anchor", "piece"]).groupBy("doc_id")
              .agg(F.collect_list(F.struct((F.col("first") + F.col("from")).alias("a"),
                                           (F.col("first") + F.col("to") + width - 1).alias("b"))).alias("spans")))
