@@ -6,6 +6,7 @@ import numpy as np
 import xxhash
 
 REMEMBERED = 500_000
+BASE = 0x2545F4914F6CDD1D
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,20 +36,22 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(_words.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-def window_hashes(values: np.ndarray, width: int, base: int = 0x2545F4914F6CDD1D) -> np.ndarray:
-    """One hash for each run of ``width`` values: a polynomial in an odd ``base`` modulo 2^64, then mixed.
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
+    """One hash for each span of ``values``: a polynomial in an odd ``base`` modulo 2^64, then mixed.
 
-    A prefix sum of terms value × base^position holds every window as a difference, scaled back by the inverse base.
+    A prefix sum of terms value × base^position holds every span as a difference, scaled back by the inverse base.
     """
     n = len(values)
-    if n < width:
-        return np.zeros(0, dtype=np.uint64)
     with np.errstate(over="ignore"):
-        up = _powers(base, n)
-        down = _powers(pow(base, -1, 1 << 64), n)
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(values * up, out=sums[1:])
-        return mixed((sums[width:] - sums[:-width]) * down[:n - width + 1])
+        np.cumsum(values * _powers(base, n), out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), n + 1)[starts])
+
+
+def window_hashes(values: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
+    """One hash for each run of ``width`` values."""
+    starts = np.arange(max(0, len(values) - width + 1))
+    return span_hashes(values, starts, starts + width, base)
 
 
 _tables: dict[int, np.ndarray] = {}
@@ -57,7 +60,7 @@ _tables: dict[int, np.ndarray] = {}
 def _powers(base: int, n: int) -> np.ndarray:
     table = _tables.get(base)
     if table is None or len(table) < n:
-        size = 1 << max(12, (n - 1).bit_length())
+        size = 1 << max(12, n.bit_length())
         table = np.full(size, base, dtype=np.uint64)
         table[0] = 1
         table = _tables[base] = np.multiply.accumulate(table)

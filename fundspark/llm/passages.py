@@ -3,6 +3,10 @@
 A passage repeats when a window of consecutive words occurs in several documents. Counting every window exactly would
 shuffle the whole corpus many times over. So a first pass counts them in count-min sketches: one per task, merged by
 adding, never too low. A second pass sends only windows with an estimate of two or more, and groups those exactly.
+
+Neighbouring windows are told apart by the same few words most of the time. The sketches therefore count one short run
+of words for each window, its gist, which neighbours share. Windows to be grouped travel in stretches that begin where
+the text itself says so: copies of a passage make equal stretches, and only different stretches are compared by window.
 """
 
 from __future__ import annotations
@@ -17,13 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.common import stored, with_package
-from fundspark.llm.hashing import window_hashes, word_hashes
+from fundspark.llm.hashing import BASE, span_hashes, window_hashes, word_hashes
 
 SLICE = 1 << 17
 PART = pa.schema([("row", pa.int32()), ("at", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())])
 SECOND_BASE = 0x9FB21C651E98DF25
 
 
+GIST = 8
+
+
+def gists(hashes: np.ndarray, words: int) -> np.ndarray:
+    """For each window of ``words`` words, the smallest hash of the runs of GIST words in it."""
+    runs = window_hashes(hashes, min(GIST, words))
+    span = words - min(GIST, words) + 1
+    least = runs[:max(0, len(hashes) - words + 1)].copy()
+    for shift in range(1, span):
+        np.minimum(least, runs[shift:shift + len(least)], out=least)
+    return least
+
+
 class Sketch:
     """Counters that stop at two, as two bits: ``once`` and ``twice``. Each row of counters uses other bits of a hash."""
 
@@ -33,9 +50,9 @@ class Sketch:
         self.twice = np.zeros_like(self.once)
 
     def add(self, different: np.ndarray) -> None:
-        """Count the ``different`` windows of one document.
+        """Count the ``different`` gists of one document.
 
-        Windows of a document that share a counter add one together. A window of two documents still adds two.
+        Gists of a document that share a counter add one together. A gist of two documents still adds two.
         """
         for row in range(self.rows):
             byte, bit = counter(different, row, self.bits)
@@ -56,7 +73,7 @@ def repeated_counters(docs: DataFrame, words: int, bits: int, rows: int) -> list
         sketch = Sketch(bits, rows)
         for batch in batches:
             for text in batch.column(0):
-                sketch.add(np.unique(window_hashes(word_hashes(text.as_py()), words)))
+                sketch.add(np.unique(gists(word_hashes(text.as_py()), words)))
         for row in range(rows):
             for at in range(0, sketch.once.shape[1], SLICE):
                 once, twice = sketch.once[row, at:at + SLICE], sketch.twice[row, at:at + SLICE]
@@ -87,33 +104,61 @@ def repeated_counters(docs: DataFrame, words: int, bits: int, rows: int) -> list
     return found
 
 
-def _suspects(docs: DataFrame, words: int, bits: int, repeated: Broadcast) -> DataFrame:
-    """Windows whose estimated count is two or more: 96 bits of hash, document and first word."""
-    def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast, with_windows: bool) -> DataFrame:
+    """Stretches of windows with an estimated count of two or more: 96 bits of hash, document, first window, number of
+    windows and, if asked for, the hashes of all their windows (``high`` and ``low``)."""
+    def find(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gist = gists(hashes, words)
+        often = np.ones(len(gist) + 2, dtype=bool)
+        often[0] = often[-1] = False
+        for row, counters in enumerate(repeated.value):
+            byte, bit = counter(gist, row, bits)
+            often[1:-1] &= (counters[byte] & bit) > 0
+        cut = ~often[:-1]
+        cut[1:-1] |= (gist[1:] != gist[:-1]) & (gist[1:] % np.uint64(8) == 0)
+        edge = np.flatnonzero(cut | ~often[1:])
+        starts = edge[:-1][often[1:][edge[:-1]]]
+        return starts, edge[np.searchsorted(edge, starts) + 1] if len(starts) else starts
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts, keys, more = [], [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = word_hashes(text.as_py())
-                windows = window_hashes(hashes, words)
-                at = np.arange(len(windows))
-                for row, counters in enumerate(repeated.value):
-                    byte, bit = counter(windows[at], row, bits)
-                    at = at[(counters[byte] & bit) > 0]
-                if len(at):
-                    ids.append(np.full(len(at), doc, dtype=np.int64))
-                    starts.append(at.astype(np.int32))
-                    keys.append(windows[at].view(np.int64))
-                    more.append((window_hashes(hashes, words, SECOND_BASE)[at] >> np.uint64(32)).astype(
-                        np.uint32).view(np.int32))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, more, ids, starts)],
-                                                 names=["key", "more", "doc_id", "start"])
-
-    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        suspect, "key long, more int, doc_id long, start int")
-
-
-def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int = 28, rows: int = 3) -> DataFrame:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                ids, found, high, low = [], [], [], []
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
+                    hashes = word_hashes(text.as_py())
+                    starts, ends = find(hashes)
+                    if not len(starts):
+                        continue
+                    ids.append(np.full(len(starts), doc, dtype=np.int64))
+                    keys = [span_hashes(hashes, starts, ends + words - 1, b) for b in (BASE, SECOND_BASE)]
+                    found.append((keys[0].view(np.int64), half(keys[1]), starts.astype(np.int32),
+                                  (ends - starts).astype(np.int32)))
+                    if with_windows:
+                        inside = np.repeat(ends - np.cumsum(ends - starts), ends - starts) + np.arange(
+                            int((ends - starts).sum()))
+                        high.append(window_hashes(hashes, words)[inside].view(np.int64))
+                        low.append(half(window_hashes(hashes, words, SECOND_BASE)[inside]))
+                if not ids:
+                    continue
+                key, more, start, count = (np.concatenate(x) for x in zip(*found))
+                columns = [pa.array(x) for x in (key, more, np.concatenate(ids), start, count)]
+                names = ["key", "more", "doc_id", "start", "count"]
+                if with_windows:
+                    offsets = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
+                    columns += [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (high, low)]
+                    names += ["high", "low"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = "key long, more int, doc_id long, start int, count int" + ", high array<long>, low array<int>" * with_windows
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
+
+
+def half(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int = 28, rows: int = 2) -> DataFrame:
     """Drop every word covered by a window of ``words`` words that also starts in a document with a smaller id.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are separated by ASCII white space and
@@ -129,11 +174,20 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(most_bits, max(16, size.bit_length() - 2))
     repeated = spark.sparkContext.broadcast(repeated_counters(docs, words, bits, rows))
-    windows = stored(_suspects(docs, words, bits, repeated), "windows")
-    firsts = (windows.groupBy("key", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").drop("last"))
-    covered = (windows.join(firsts, ["key", "more"]).where("first < doc_id").groupBy("doc_id")
-               .agg(F.collect_set("start").alias("starts")))
+    places = stored(_stretches(docs, words, bits, repeated, False), "places")
+    different = stored(_stretches(docs, words, bits, repeated, True).groupBy("key", "more").agg(
+        F.min("doc_id").alias("first"), F.first(F.struct("high", "low")).alias("windows")), "stretches")
+    windows = different.select("key", "more", "first", F.posexplode(F.arrays_zip("windows.high", "windows.low")).alias(
+        "at", "window")).select("key", "more", "first", "at", "window.high", "window.low")
+    earliest = (windows.groupBy("high", "low").agg(F.min("first").alias("before"), F.max("first").alias("last"))
+                .where("before < last").drop("last"))
+    inside = (windows.join(earliest, ["high", "low"]).where("before < first").groupBy("key", "more")
+              .agg(F.collect_list("at").alias("inside")))
+    owners = different.select("key", "more", "first").join(inside, ["key", "more"], "left")
+    gone = F.when(F.col("first") < F.col("doc_id"), F.sequence(F.lit(0), F.col("count") - 1)).otherwise(F.col("inside"))
+    covered = (places.join(owners, ["key", "more"]).select("doc_id", F.transform(gone, lambda i: i + F.col("start"))
+                                                           .alias("starts"))
+               .where("starts is not null").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +197,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int =
                 gone = np.zeros(len(found) + 1, dtype=np.int64)
                 if starts.is_valid:
                     at = starts.values.to_numpy()
-                    gone[at] += 1
+                    np.add.at(gone, at, 1)
                     np.subtract.at(gone, at + words, 1)
                 inside = np.cumsum(gone[:-1]) > 0
                 total.append(len(found))
