@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 40, ro
     pairs = stored(members.join(heads, ["band", "key"]).where("id <> b").groupBy(F.col("id").alias("a"), "b")
                    .agg(F.count(F.lit(1)).alias("bands")), "pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    compared = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    compared = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
                       .groupBy(F.col("doc_id").alias("id")).agg(F.max("text").alias("text")), "compared")
     first = pairs.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
     links = stored(similar(first, compared, threshold), "links")
