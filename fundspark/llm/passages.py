@@ -67,8 +67,24 @@ def counter(hashes: np.ndarray, row: int, bits: int) -> tuple[np.ndarray, np.nda
     return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
 
+def pack_bits(bits: np.ndarray) -> bytes:
+    """A sparse bit map as distances between set bits, byte plane by byte plane, compressed."""
+    distances = np.diff(np.flatnonzero(np.unpackbits(bits)), prepend=0).astype("<u4")
+    return zlib.compress(distances.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_bits(data: bytes, size: int) -> np.ndarray:
+    """The bit map of ``size`` bytes that :func:`pack_bits` was given."""
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1)
+    bits = np.zeros(8 * size, dtype=np.uint8)
+    bits[np.cumsum(planes.T.copy().view("<u4").ravel())] = 1
+    return np.packbits(bits)
+
+
 def repeated_counters(docs: DataFrame, words: int, bits: int, rows: int) -> list[np.ndarray]:
     """For each row of the merged sketch the bit map of counters that reached two."""
+    size = min(SLICE, (1 << bits) // 8)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(bits, rows)
         for batch in batches:
@@ -78,29 +94,27 @@ def repeated_counters(docs: DataFrame, words: int, bits: int, rows: int) -> list
             for at in range(0, sketch.once.shape[1], SLICE):
                 once, twice = sketch.once[row, at:at + SLICE], sketch.twice[row, at:at + SLICE]
                 if once.any():
-                    yield pa.RecordBatch.from_pylist([{"row": row, "at": at, "once": zlib.compress(once, 1),
-                                                       "twice": zlib.compress(twice, 1)}], PART)
+                    yield pa.RecordBatch.from_pylist([{"row": row, "at": at, "once": pack_bits(once),
+                                                       "twice": pack_bits(twice)}], PART)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[tuple[int, int], list[np.ndarray]] = {}
         for batch in batches:
             for part in batch.to_pylist():
-                once, twice = (np.frombuffer(zlib.decompress(part[k]), dtype=np.uint8) for k in ("once", "twice"))
+                once, twice = (unpack_bits(part[k], size) for k in ("once", "twice"))
                 have = merged.setdefault((part["row"], part["at"]), [np.zeros_like(once), np.zeros_like(once)])
                 have[1] |= twice | (have[0] & once)
                 have[0] |= once
         for (row, at), (_, twice) in merged.items():
             if twice.any():
-                yield pa.RecordBatch.from_pylist([{"row": row, "at": at, "twice": zlib.compress(twice, 1)}],
-                                                 PART.remove(2))
+                yield pa.RecordBatch.from_pylist([{"row": row, "at": at, "twice": pack_bits(twice)}], PART.remove(2))
 
     slices = -(-(1 << bits) // 8 // SLICE)
     parts = (with_package(docs.select("text")).mapInArrow(count, "row int, at int, once binary, twice binary")
              .repartition(min(slices * rows, 64), "row", "at").mapInArrow(merge, "row int, at int, twice binary"))
     found = [np.zeros((1 << bits) // 8, dtype=np.uint8) for _ in range(rows)]
     for part in parts.toLocalIterator():
-        data = np.frombuffer(zlib.decompress(part["twice"]), dtype=np.uint8)
-        found[part["row"]][part["at"]:part["at"] + len(data)] = data
+        found[part["row"]][part["at"]:part["at"] + size] = unpack_bits(part["twice"], size)
     return found
 
 
