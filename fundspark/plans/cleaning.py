@@ -39,12 +39,9 @@ CLEAN_COLUMNS = [f.name for f in CLEAN_TRANSACTIONS.fields]
 def dedupe_raw(raw: DataFrame) -> DataFrame:
     """Distinct raw rows with the number of copies of each (column ``_copies``).
 
-    Repeats are rare, so a map-side partial aggregate would hash nearly every row for little saving. Hash
-    partitioning on the whole raw row first sends copies to one task, and the aggregate then runs after that single
-    shuffle.
+    Copies are counted before the shuffle, so a line delivered millions of times is one row for each task.
     """
-    return (raw.repartition(*RAW_TRANSACTION_COLUMNS)
-            .groupBy(*RAW_TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
+    return raw.groupBy(*RAW_TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def standard_type(c: Column) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.operators.series import valid_nav
+from fundspark.session import ensure_checkpoint_dir
 from fundspark.sources.payloads import usable_records
 
+FILES_PER_MONTH = 8
+
 
 def latest_records(payloads: DataFrame) -> DataFrame:
     """One record per fund and date: the latest fetch wins; on equal fetch time the larger NAV.
@@ -38,28 +42,48 @@ def write_nav_table(merged: DataFrame, table_path: str) -> str:
     """Store the merged NAV table partitioned by month, overwriting only the months present in ``merged``.
 
     Dynamic partition overwrite stages every file and swaps each month in at commit, so re-running after a stop
-    leaves neither partial nor doubled rows, and a daily merge of recent fetches rewrites only recent months.
+    leaves neither partial nor doubled rows. A month's funds are spread over several tasks.
     """
     (merged.withColumn("year_month", F.date_format("date", "yyyy-MM"))
-     .repartition("year_month").sortWithinPartitions("amfi_code", "date")
+     .repartition("year_month", F.pmod(F.xxhash64("amfi_code"), F.lit(FILES_PER_MONTH)))
+     .sortWithinPartitions("year_month", "amfi_code", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
      .parquet(table_path))
     return table_path
 
 
+def stored_nav_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stored NAV table, or None before the first load."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def upsert_nav_table(spark: SparkSession, nav_history: DataFrame, payloads: DataFrame, table_path: str,
                      full: bool = False) -> DataFrame:
     """Upsert fetched records into the stored NAV table and return it.
 
-    Only months touched by the payloads are recomputed and replaced (``full`` rebuilds every month). Each month is
-    recomputed from the vendor history and all payloads, never from the stored table itself, so the job is
-    idempotent.
+    The first run stores the whole merged history. Later runs rewrite only months that the payloads touch (``full``:
+    all months). What is stored stays: of the stored and the new record of a fund and date, the one fetched last wins,
+    on equal fetch time the larger price. So days fetched by earlier runs are kept, and a rerun changes nothing.
     """
     merged = nav_history_upsert(nav_history, payloads)
-    if not full:
-        months = latest_records(payloads).select(F.date_format("date", "yyyy-MM").alias("_m")).distinct()
-        merged = merged.join(F.broadcast(months), F.date_format("date", "yyyy-MM") == F.col("_m"),
-                             "left_semi")
+    stored = stored_nav_table(spark, table_path)
+    if stored is not None:
+        columns = merged.columns
+        if not full:
+            months = latest_records(payloads).select(F.date_format("date", "yyyy-MM").alias("year_month")).distinct()
+            stored = stored.join(months, "year_month", "left_semi")
+            merged = merged.withColumn("year_month", F.date_format("date", "yyyy-MM")).join(months, "year_month",
+                                                                                           "left_semi")
+        best = F.max(F.struct("fetched_at", "nav", "source")).alias("_w")
+        merged = (merged.select(*columns).unionByName(stored.select(*columns)).groupBy("amfi_code", "date").agg(best)
+                  .select("amfi_code", "date", "_w.nav", "_w.source", "_w.fetched_at"))
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint()  # the months it reads are about to be replaced
     write_nav_table(merged, table_path)
     return spark.read.parquet(table_path).drop("year_month")
 

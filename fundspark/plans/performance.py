@@ -121,17 +121,18 @@ def nav_trailing_window(nav_history: DataFrame, years: tuple[int, ...] = HORIZON
     return trailing_window(valid_nav(nav_history), years)
 
 
-def cagr_values(valid: DataFrame, years: tuple[int, ...] = HORIZONS) -> DataFrame:
-    """Per fund with a valid NAV: ``CAGR_<N>Y`` over each trailing window of the panel."""
-    window = trailing_window(valid, years)
+def cagr_values(valid: DataFrame, years: tuple[int, ...] = HORIZONS, key: str = "amfi_code", value: str = "nav",
+                panel: DataFrame | None = None) -> DataFrame:
+    """Per series: ``CAGR_<N>Y`` over each trailing window of ``panel`` (by default of the series themselves)."""
+    window = trailing_window(valid if panel is None else panel, years)
     end = window.select(F.max("end_date")).scalar()
-    aggs = [F.max(F.when(F.col("date") == end, F.col("nav"))).alias("_end_nav")]
+    aggs = [F.max(F.when(F.col("date") == end, F.col(value))).alias("_end_nav")]
     starts = {}
     for y in years:
         starts[y] = window.where(F.col("years") == y).select(F.max("start_date")).scalar()
-        aggs.append(F.max(F.when(F.col("date") == starts[y], F.col("nav"))).alias(f"_start_{y}"))
-    per_fund = valid.groupBy("amfi_code").agg(*aggs)
-    out = [F.col("amfi_code")]
+        aggs.append(F.max(F.when(F.col("date") == starts[y], F.col(value))).alias(f"_start_{y}"))
+    per_fund = valid.groupBy(key).agg(*aggs)
+    out = [F.col(key)]
     for y in years:
         days = F.datediff(end, starts[y])
         growth = F.try_divide(F.col("_end_nav"), F.col(f"_start_{y}"))
@@ -147,6 +148,19 @@ def cagr_table(nav_history: DataFrame, fund_master: DataFrame, years: tuple[int,
                                                    *[f"CAGR_{y}Y" for y in years])
 
 
+def benchmark_relative_cagr(nav_history: DataFrame, index_levels: DataFrame, fund_master: DataFrame,
+                            benchmark_map: DataFrame, years: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Each fund's CAGR minus that of its own benchmark index over the same windows; NULL where either is missing."""
+    navs = valid_nav(nav_history)
+    indices = cagr_values(valid_index(index_levels), years, "index_name", "close_value", navs).select(
+        "index_name", *[F.col(f"CAGR_{y}Y").alias(f"Index_CAGR_{y}Y") for y in years])
+    funds = fund_master.select("amfi_code", "scheme_name", "benchmark").join(cagr_values(navs, years), "amfi_code")
+    mapped = funds.join(benchmark_map.select("benchmark", "index_name").distinct(), "benchmark", "left")
+    return mapped.join(indices, "index_name", "left").select(
+        "amfi_code", "scheme_name", "benchmark", "index_name", *[f"Index_CAGR_{y}Y" for y in years],
+        *[(F.col(f"CAGR_{y}Y") - F.col(f"Index_CAGR_{y}Y")).alias(f"Excess_CAGR_{y}Y") for y in years])
+
+
 def category_leaders(nav_history: DataFrame, fund_master: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` funds with the highest 3-year CAGR in each category (ties by smaller code)."""
     table = cagr_table(nav_history, fund_master).where(F.col("CAGR_3Y").isNotNull())

@@ -40,9 +40,8 @@ def raw_table_profile(spark: SparkSession, folder: str, names: tuple[str, ...] =
     parts, skipped = [], []
     for name in names:
         try:
-            df = read_table(spark, folder, name)
-            df.limit(0).collect()
-            parts.append(profile_table(name, df))
+            profile = profile_table(name, read_table(spark, folder, name))
+            parts.append(spark.createDataFrame(profile.collect(), profile.schema))  # a few rows, one per column
         except Exception:
             skipped.append(name)
     result = parts[0]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, warehouse
 from fundspark.session import ensure_checkpoint_dir, work_dir
 from fundspark.sources.payloads import nav_payload_flatten as flatten_payloads
+from fundspark.sources.payloads import payload_status
 from fundspark.sources.tables import Tables
 from fundspark.streaming import jobs as streams
 
@@ -33,7 +34,9 @@ def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
 # --- cleaning and loading ---------------------------------------------------------------------------------------
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaned(spark, folder)
+    """Writes the cleaned table and the cleaning log to a new folder and returns the stored table."""
+    paths = cleaning.write_cleaned(_t(spark, folder).investor_transactions, work_dir(spark, "cleaned"))
+    return spark.read.parquet(paths["cleaned"])
 
 
 def transaction_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,11 +44,16 @@ def transaction_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.build_star_schema(cleaned_once(spark, folder))
+    """Loads the transactions into a new star schema and returns its stored fact."""
+    out = work_dir(spark, "star_schema")
+    warehouse.write_star_schema(cleaned_once(spark, folder), out, _t(spark, folder).market_holidays)
+    return spark.read.parquet(f"{out}/fact_transactions")
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.load_reconciliation(cleaned(spark, folder))
+    """Loads the transactions into a new star schema and counts what was stored."""
+    return warehouse.write_star_schema(cleaned_once(spark, folder), work_dir(spark, "star_schema"),
+                                       _t(spark, folder).market_holidays)
 
 
 def dim_date_holidays(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +66,8 @@ def dim_fund_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_nav_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.fact_nav_forward_fill(_t(spark, folder).nav_history)
+    """Checks and stores the daily NAV fact in a new folder and returns it."""
+    return spark.read.parquet(warehouse.write_fact_nav(_t(spark, folder).nav_history, work_dir(spark, "fact_nav")))
 
 
 def fact_performance_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +405,19 @@ def nav_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- NAV feed ---------------------------------------------------------------------------------------------------
 
+def nav_payload_status(spark: SparkSession, folder: str) -> DataFrame:
+    return payload_status(_t(spark, folder).nav_payloads)
+
+
+def sip_stoppage_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return investors.sip_stoppage_monthly(spark.read.parquet(f"{folder}/sip_instalments.parquet"))
+
+
+def benchmark_relative_cagr(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return performance.benchmark_relative_cagr(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map)
+
+
 def nav_payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_payloads(_t(spark, folder).nav_payloads)
 
@@ -414,19 +436,21 @@ def nav_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------------------------------------
 
+def stream_source(folder: str, table: str) -> str:
+    """The table as a pattern: a stream then reads it whether it is one file or a folder of part files."""
+    return f"{folder}/{table}.parque[t]"
+
+
 def transaction_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.transaction_stream_clean(spark, folder, work_dir(spark, "transaction_stream"),
-                                            glob="investor_transactions.parquet")
+    return streams.transaction_stream_clean(spark, stream_source(folder, "investor_transactions"), work_dir(spark, "transaction_stream"))
 
 
 def daily_fund_flows_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.daily_fund_flows_stream(spark, folder, work_dir(spark, "fund_flows_stream"),
-                                           glob="investor_transactions.parquet")
+    return streams.daily_fund_flows_stream(spark, stream_source(folder, "investor_transactions"), work_dir(spark, "fund_flows_stream"))
 
 
 def nav_payload_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.nav_payload_stream_merge(spark, folder, work_dir(spark, "payload_stream"),
-                                            glob="nav_payloads.parquet")
+    return streams.nav_payload_stream_merge(spark, stream_source(folder, "nav_payloads"), work_dir(spark, "payload_stream"))
 
 
 # --- models and the daily refresh -------------------------------------------------------------------------------

@@ -84,7 +84,7 @@ def large_sips(txn: DataFrame, above: float = 50000) -> DataFrame:
     """SIP rows with an amount strictly above ``above``, largest first."""
     return (txn.where((F.col("transaction_type") == "SIP") & (F.col("amount_inr") > F.lit(above)))
             .select("investor_id", "transaction_date", "amount_inr", "state", "city")
-            .orderBy(F.col("amount_inr").desc()))
+            .orderBy(F.col("amount_inr").desc(), "investor_id", "transaction_date"))
 
 
 def pending_kyc(txn: DataFrame) -> DataFrame:
@@ -165,17 +165,15 @@ def top_cities(txn: DataFrame, k: int = 5) -> DataFrame:
             .orderBy(F.col("unique_investors").desc(), F.col("city").asc_nulls_first()).limit(k))
 
 
-def approx_distinct_investors_by_city(txn: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct investors per city: a HyperLogLog++ sketch per city, replaced by the exact count for
-    cities whose estimate is below ``exact_below`` (small cities are cheap to count exactly)."""
-    approx = txn.groupBy("city").agg(F.approx_count_distinct("investor_id", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(F.col("city").alias("_city"))
-    rows = txn.select("city", "investor_id")
-    exact = (rows.join(small, rows["city"].eqNullSafe(small["_city"]), "left_semi")
-             .groupBy("city").agg(F.count_distinct("investor_id").alias("_exact"))
-             .withColumnRenamed("city", "_ecity"))
-    joined = approx.join(exact, approx["city"].eqNullSafe(exact["_ecity"]), "left")
-    return joined.select("city", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_investors"))
+def approx_distinct_investors_by_city(txn: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct investors per city from one theta sketch per city.
+
+    A sketch keeps up to 2^``log_entries`` hashes: the count is exact until it is full, and then has a standard error
+    of 2^(-``log_entries``/2), 0.8% at the default.
+    """
+    sketch = F.call_function("theta_sketch_agg", F.col("investor_id"), F.lit(log_entries))
+    return txn.groupBy("city").agg(
+        F.coalesce(F.call_function("theta_sketch_estimate", sketch), F.lit(0)).cast("bigint").alias("approx_investors"))
 
 
 def _flow_sums() -> list[F.Column]:

@@ -103,16 +103,20 @@ def fact_transactions(txn: DataFrame) -> DataFrame:
     return ided.select(*[f.name for f in FACT_TRANSACTIONS.fields])
 
 
-def fact_nav_forward_fill(nav_history: DataFrame) -> DataFrame:
+def daily_navs(nav_history: DataFrame) -> DataFrame:
     """Daily NAV per fund from its first to its last valid date; carried days flagged ``was_forward_filled`` 1."""
     valid = valid_nav(nav_history)
     nxt = F.lead("date").over(Window.partitionBy("amfi_code").orderBy("date"))
     spans = valid.withColumn("_next", nxt)
     days = spans.select("amfi_code", "nav", "date", F.explode(F.sequence(
         F.col("date"), F.coalesce(F.date_sub("_next", 1), F.col("date")))).alias("date_key"))
-    filled = days.select("amfi_code", "date_key", "nav",
-                         (F.col("date_key") != F.col("date")).cast("int").alias("was_forward_filled"))
-    ided = with_row_ids(filled, ["amfi_code", "date_key"], "nav_id")
+    return days.select("amfi_code", "date_key", "nav",
+                       (F.col("date_key") != F.col("date")).cast("int").alias("was_forward_filled"))
+
+
+def fact_nav_forward_fill(nav_history: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_navs` with ``nav_id`` 1..n by fund and date."""
+    ided = with_row_ids(daily_navs(nav_history), ["amfi_code", "date_key"], "nav_id")
     return ided.select("nav_id", "amfi_code", "date_key", "nav", "was_forward_filled")
 
 
@@ -145,13 +149,17 @@ def fact_performance_load(scheme_performance: DataFrame, return_bounds: tuple[fl
                        "expense_ratio", "is_anomaly")
 
 
-def fact_aum_monthly(aum_snapshots: DataFrame) -> DataFrame:
+def monthly_aum(aum_snapshots: DataFrame) -> DataFrame:
     """One AUM per fund and month: the latest valid snapshot of the month (largest value on a tied date)."""
     valid = aum_snapshots.where(F.col("aum_inr").isNotNull() & (F.col("aum_inr") >= 0))
     monthly = (valid.groupBy("amfi_code", F.date_format("snapshot_date", "yyyy-MM").alias("year_month"))
                .agg(F.max(F.struct("snapshot_date", "aum_inr")).alias("_last")))
-    rows = monthly.select("amfi_code", "year_month", F.col("_last.aum_inr").alias("aum_inr"))
-    ided = with_row_ids(rows, ["amfi_code", "year_month"], "aum_id")
+    return monthly.select("amfi_code", "year_month", F.col("_last.aum_inr").alias("aum_inr"))
+
+
+def fact_aum_monthly(aum_snapshots: DataFrame) -> DataFrame:
+    """The rows of :func:`monthly_aum` with ``aum_id`` 1..n by fund and month."""
+    ided = with_row_ids(monthly_aum(aum_snapshots), ["amfi_code", "year_month"], "aum_id")
     return ided.select("aum_id", "amfi_code", "year_month", "aum_inr")
 
 
@@ -159,9 +167,17 @@ def fact_aum_monthly(aum_snapshots: DataFrame) -> DataFrame:
 
 def performance_with_dim(scheme_performance: DataFrame, fund_master: DataFrame, nav_history: DataFrame,
                          txn: DataFrame) -> DataFrame:
+    """Performance rows whose fund is in the fund dimension.
+
+    Nearly all codes are in the master or the price history, so the transactions are cleaned and searched only when
+    some code is in neither.
+    """
     perf = fact_performance_load(scheme_performance)
-    dim = dim_fund_enriched(fund_master, nav_history, txn).select("amfi_code")
-    return perf.join(dim, "amfi_code")
+    known = fund_master.select("amfi_code").union(nav_history.select("amfi_code")).distinct()
+    unknown = perf.select("amfi_code").distinct().join(known, "amfi_code", "left_anti")
+    if not unknown.isEmpty():
+        known = known.union(unknown.join(txn, "amfi_code", "left_semi"))
+    return perf.join(known, "amfi_code", "left_semi")
 
 
 def low_expense_funds(scheme_performance: DataFrame, fund_master: DataFrame, nav_history: DataFrame,
@@ -182,7 +198,7 @@ def top_funds_by_return(scheme_performance: DataFrame, fund_master: DataFrame, n
 
 def top_funds_by_aum(aum_snapshots: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest AUMs in the latest month of the whole monthly AUM fact."""
-    fact = fact_aum_monthly(aum_snapshots)
+    fact = monthly_aum(aum_snapshots)
     latest = fact.select(F.max("year_month")).scalar()
     return (fact.where(F.col("year_month") == latest)
             .orderBy(F.col("aum_inr").desc(), F.col("amfi_code").asc()).limit(k)
@@ -192,18 +208,18 @@ def top_funds_by_aum(aum_snapshots: DataFrame, k: int = 5) -> DataFrame:
 def monthly_avg_nav(nav_history: DataFrame) -> DataFrame:
     """Mean NAV per fund and month over the forward-filled daily NAV fact, rounded half up to 4 places.
 
-    The mean is taken in decimals (prices carry at most 6 places), so a mean that lies exactly half-way rounds up
+    The mean is taken in decimals (prices keep all the digits they are stored with), so a mean that lies exactly half-way rounds up
     whatever the summation order.
     """
-    fact = fact_nav_forward_fill(nav_history)
-    mean = F.avg(F.col("nav").cast("decimal(20,6)"))
+    fact = daily_navs(nav_history)
+    mean = F.avg(F.col("nav").cast("decimal(32,15)"))
     return (fact.groupBy("amfi_code", F.date_format("date_key", "yyyy-MM").alias("year_month"))
             .agg(F.round(mean, 4).cast("double").alias("avg_nav")))
 
 
 def fund_house_aum_share(aum_snapshots: DataFrame, fund_master: DataFrame) -> DataFrame:
     """Monthly AUM per fund house and its share (percent, unrounded) of the month's total."""
-    fact = fact_aum_monthly(aum_snapshots)
+    fact = monthly_aum(aum_snapshots)
     joined = fact.join(fund_master.select("amfi_code", "fund_house"), "amfi_code")
     agg = joined.groupBy("year_month", "fund_house").agg(F.sum("aum_inr").cast("decimal(30,2)").alias("aum_inr"),
                                                          F.count(F.lit(1)).alias("n_funds"))
@@ -401,7 +417,7 @@ def aum_growth_monthly(aum_snapshots: DataFrame) -> DataFrame:
     """Per fund and month of the monthly AUM fact: the AUM, the previous month present for that fund and the percent
     growth since then (NULL for the fund's first month or a zero base). The window runs per fund, whose months are
     bounded by the calendar."""
-    fact = fact_aum_monthly(aum_snapshots)
+    fact = monthly_aum(aum_snapshots)
     w = Window.partitionBy("amfi_code").orderBy("year_month")
     prev = fact.select("amfi_code", "year_month", "aum_inr",
                        F.lag("year_month").over(w).alias("prev_year_month"),

@@ -37,7 +37,8 @@ def build_session(master: str | None = None, app_name: str = "fundspark", conf:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when it is unset (a local run) is a fresh folder made.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local run may leave it unset and gets a fresh folder; on a
+    cluster, executors could not read each other's files in one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.split("[")[0] == "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fundspark-ckpt-"))
     return sc.getCheckpointDir()

@@ -24,8 +24,21 @@ def parsed_payloads(payloads: DataFrame, document: StructType = DOCUMENT) -> Dat
 
 
 def payload_status(payloads: DataFrame) -> DataFrame:
-    """``scheme_name, scheme_code, fetched_at, status`` per payload row."""
-    return parsed_payloads(payloads).select("scheme_name", "scheme_code", "fetched_at", "status")
+    """``scheme_name, scheme_code, fetched_at, status, n_records`` per payload row.
+
+    ``malformed`` is anything but one complete JSON object whose ``data`` is an array, null or absent; ``empty`` has no
+    records; ``n_records`` counts the elements of ``data``, readable or not.
+    """
+    parsed = payloads.withColumn("_doc", F.try_parse_json("payload"))
+    data = F.try_variant_get("_doc", "$.data", "variant")
+    kind = F.schema_of_variant(data)
+    n = F.coalesce(F.size(F.try_variant_get("_doc", "$.data", "array<variant>")), F.lit(0))
+    is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
+    status = (F.when(F.col("payload").isNull(), F.lit("NULL"))
+              .when(~is_object | (data.isNotNull() & ~kind.startswith("ARRAY") & (kind != "VOID")), F.lit("malformed"))
+              .when(n <= 0, F.lit("empty")).otherwise(F.lit("ok")))
+    return (parsed.select("scheme_name", "scheme_code", "fetched_at", status.alias("status"), n.alias("_n"))
+            .withColumn("n_records", F.when(F.col("status") == "ok", F.col("_n")).otherwise(0).cast("bigint")).drop("_n"))
 
 
 def nav_payload_flatten(payloads: DataFrame) -> DataFrame:

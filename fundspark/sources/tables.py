@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +59,16 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
         listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                    .option("recursiveFileLookup", False).load(folder).select("path"))
         return sorted(r.path for r in listing.collect())
-    except Exception:  # a missing folder lists nothing
-        return []
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # a missing folder lists nothing
 
 
 def load_folder(spark: SparkSession, folder: str, glob: str = "*.csv", schemas: dict | None = None) -> dict:
-    """One DataFrame per delivered CSV file in a folder (not recursive), keyed by its table name.
+    """One DataFrame per table delivered as CSV files in a folder (not recursive), keyed by its name.
+
+    Files that reduce to the same table name add up; a column that only some of them have is NULL for the others.
 
     A file that cannot be read is reported in the returned ``errors`` entry and skipped; a missing folder gives an
     empty result.
@@ -74,13 +79,9 @@ def load_folder(spark: SparkSession, folder: str, glob: str = "*.csv", schemas:
         try:
             df = read_csv(spark, path, (schemas or {}).get(key))
             df.schema  # resolve now so an unreadable file is caught here
-            tables[key] = df
+            tables[key] = tables[key].unionByName(df, allowMissingColumns=True) if key in tables else df
         except Exception as exc:
-            errors[key] = str(exc).splitlines()[0]
+            errors[path] = str(exc).splitlines()[0]
     if errors:
         tables["errors"] = errors
     return tables
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    return df.withColumn("source_file", F.input_file_name())
