@@ -436,21 +436,21 @@ def nav_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------------------------------------
 
-def stream_source(folder: str, table: str) -> str:
+def _stream_source(folder: str, table: str) -> str:
     """The table as a pattern: a stream then reads it whether it is one file or a folder of part files."""
     return f"{folder}/{table}.parque[t]"
 
 
 def transaction_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.transaction_stream_clean(spark, stream_source(folder, "investor_transactions"), work_dir(spark, "transaction_stream"))
+    return streams.transaction_stream_clean(spark, _stream_source(folder, "investor_transactions"), work_dir(spark, "transaction_stream"))
 
 
 def daily_fund_flows_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.daily_fund_flows_stream(spark, stream_source(folder, "investor_transactions"), work_dir(spark, "fund_flows_stream"))
+    return streams.daily_fund_flows_stream(spark, _stream_source(folder, "investor_transactions"), work_dir(spark, "fund_flows_stream"))
 
 
 def nav_payload_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.nav_payload_stream_merge(spark, stream_source(folder, "nav_payloads"), work_dir(spark, "payload_stream"))
+    return streams.nav_payload_stream_merge(spark, _stream_source(folder, "nav_payloads"), work_dir(spark, "payload_stream"))
 
 
 # --- models and the daily refresh -------------------------------------------------------------------------------
