@@ -211,6 +211,19 @@ def investor_xirr(spark: SparkSession, folder: str) -> DataFrame:
     return investors.investor_xirr(cleaned_once(spark, folder), _t(spark, folder).nav_history)
 
 
+def investor_sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return investors.investor_sector_exposure(investor_fund_positions(spark, folder),
+                                              holdings_sector_exposure(spark, folder))
+
+
+def investor_realised_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return investors.investor_realised_gains(cleaned_once(spark, folder), _t(spark, folder).nav_history)
+
+
+def fund_sip_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return investors.fund_sip_returns(_t(spark, folder).nav_history)
+
+
 def sip_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return investors.sip_cohort_retention(cleaned_once(spark, folder))
 
@@ -341,6 +354,10 @@ def fund_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.fund_overlap_pairs(_t(spark, folder).portfolio_holdings)
 
 
+def fund_overlap_pairs_top(spark: SparkSession, folder: str) -> DataFrame:
+    return holdings.fund_overlap_pairs_top(_t(spark, folder).portfolio_holdings)
+
+
 def stock_ownership_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.stock_ownership_breadth(_t(spark, folder).portfolio_holdings)
 
