@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundspark.session import work_dir
 
 PACKAGE = Path(__file__).resolve().parents[1]
+CLEAN_SHUFFLE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,10 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs only the tasks that read the files, and every later step sees the
     same rows. The files stay with the checkpoint folder, which the cluster clears when the application is done.
+    Shuffle files of the write are removed as soon as it ends, so a long job needs disk for its largest step only.
     """
-    path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/rows"
+    before = spark.conf.get(CLEAN_SHUFFLE)
+    spark.conf.set(CLEAN_SHUFFLE, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLE, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str, cells: int = 1024) -> DataFrame:
