@@ -118,9 +118,9 @@ def repeated_counters(docs: DataFrame, words: int, bits: int, rows: int) -> list
     return found
 
 
-def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast, with_windows: bool) -> DataFrame:
+def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast) -> DataFrame:
     """Stretches of windows with an estimated count of two or more: 96 bits of hash, document, first window, number of
-    windows and, if asked for, the hashes of all their windows (``high`` and ``low``)."""
+    windows and the hashes of all their windows (``high`` and ``low``)."""
     def find(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gist = gists(hashes, words)
         often = np.ones(len(gist) + 2, dtype=bool)
@@ -148,23 +148,19 @@ def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast, with
                     keys = [span_hashes(hashes, starts, ends + words - 1, b) for b in (BASE, SECOND_BASE)]
                     found.append((keys[0].view(np.int64), half(keys[1]), starts.astype(np.int32),
                                   (ends - starts).astype(np.int32)))
-                    if with_windows:
-                        inside = np.repeat(ends - np.cumsum(ends - starts), ends - starts) + np.arange(
-                            int((ends - starts).sum()))
-                        high.append(window_hashes(hashes, words)[inside].view(np.int64))
-                        low.append(half(window_hashes(hashes, words, SECOND_BASE)[inside]))
+                    inside = np.repeat(ends - np.cumsum(ends - starts), ends - starts) + np.arange(
+                        int((ends - starts).sum()))
+                    high.append(span_hashes(hashes, inside, inside + words).view(np.int64))
+                    low.append(half(span_hashes(hashes, inside, inside + words, SECOND_BASE)))
                 if not ids:
                     continue
                 key, more, start, count = (np.concatenate(x) for x in zip(*found))
                 columns = [pa.array(x) for x in (key, more, np.concatenate(ids), start, count)]
-                names = ["key", "more", "doc_id", "start", "count"]
-                if with_windows:
-                    offsets = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
-                    columns += [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (high, low)]
-                    names += ["high", "low"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    schema = "key long, more int, doc_id long, start int, count int" + ", high array<long>, low array<int>" * with_windows
+                offsets = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
+                columns += [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (high, low)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "more", "doc_id", "start", "count", "high", "low"])
+
+    schema = "key long, more int, doc_id long, start int, count int, high array<long>, low array<int>"
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
@@ -188,8 +184,8 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(most_bits, max(16, size.bit_length() - 2))
     repeated = spark.sparkContext.broadcast(repeated_counters(docs, words, bits, rows))
-    places = stored(_stretches(docs, words, bits, repeated, False), "places")
-    different = stored(_stretches(docs, words, bits, repeated, True).groupBy("key", "more").agg(
+    places = stored(_stretches(docs, words, bits, repeated), "places")
+    different = stored(places.groupBy("key", "more").agg(
         F.min("doc_id").alias("first"), F.first(F.struct("high", "low")).alias("windows")), "stretches")
     windows = different.select("key", "more", "first", F.posexplode(F.arrays_zip("windows.high", "windows.low")).alias(
         "at", "window")).select("key", "more", "first", "at", "window.high", "window.low")
@@ -199,9 +195,10 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int =
               .agg(F.collect_list("at").alias("inside")))
     owners = different.select("key", "more", "first").join(inside, ["key", "more"], "left")
     gone = F.when(F.col("first") < F.col("doc_id"), F.sequence(F.lit(0), F.col("count") - 1)).otherwise(F.col("inside"))
-    covered = (places.join(owners, ["key", "more"]).select("doc_id", F.transform(gone, lambda i: i + F.col("start"))
-                                                           .alias("starts"))
-               .where("starts is not null").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    covered = stored(places.join(owners, ["key", "more"])
+                     .select("doc_id", F.transform(gone, lambda i: i + F.col("start")).alias("starts"))
+                     .where("starts is not null").groupBy("doc_id")
+                     .agg(F.flatten(F.collect_list("starts")).alias("starts")), "covered")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
