@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, warehouse
+from fundspark.plans.warehouse_load import load_warehouse
 from fundspark.session import ensure_checkpoint_dir, work_dir
 from fundspark.sources.payloads import nav_payload_flatten as flatten_payloads
 from fundspark.sources.payloads import payload_status
@@ -56,6 +57,13 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                                        _t(spark, folder).market_holidays)
 
 
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all dimensions and facts into a new warehouse and reports what was stored."""
+    t = _t(spark, folder)
+    return load_warehouse(cleaned_once(spark, folder), t.fund_master, t.nav_history, t.market_holidays,
+                          t.scheme_performance, t.aum_snapshots, work_dir(spark, "warehouse"))
+
+
 def dim_date_holidays(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.dim_date_holidays(cleaned(spark, folder), _t(spark, folder).market_holidays)
 

@@ -131,8 +131,8 @@ def _bounded(text: str, bounds: tuple[float, float]) -> tuple[F.Column, F.Column
     return value, anomaly
 
 
-def fact_performance_load(scheme_performance: DataFrame, return_bounds: tuple[float, float] = RETURN_BOUNDS,
-                          expense_bounds: tuple[float, float] = EXPENSE_BOUNDS) -> DataFrame:
+def performance_rows(scheme_performance: DataFrame, return_bounds: tuple[float, float] = RETURN_BOUNDS,
+                     expense_bounds: tuple[float, float] = EXPENSE_BOUNDS) -> DataFrame:
     """Factsheet returns and expense ratio parsed from text; implausible values NULL and the row flagged."""
     fields = {"return_1y": ("return_1yr_pct", return_bounds), "return_3y": ("return_3yr_pct", return_bounds),
               "return_5y": ("return_5yr_pct", return_bounds), "expense_ratio": ("expense_ratio_pct", expense_bounds)}
@@ -142,9 +142,13 @@ def fact_performance_load(scheme_performance: DataFrame, return_bounds: tuple[fl
         cols.append(value.alias(out))
         flags.append(anomaly)
     anomaly_any = flags[0] | flags[1] | flags[2] | flags[3]
-    rows = scheme_performance.select("amfi_code", F.col("as_of_date").alias("date_key"), *cols,
+    return scheme_performance.select("amfi_code", F.col("as_of_date").alias("date_key"), *cols,
                                      anomaly_any.cast("int").alias("is_anomaly"))
-    ided = with_row_ids(rows, ["amfi_code", "date_key"], "performance_id")
+
+
+def fact_performance_load(scheme_performance: DataFrame) -> DataFrame:
+    """The rows of :func:`performance_rows` with ``performance_id`` 1..n by fund and date."""
+    ided = with_row_ids(performance_rows(scheme_performance), ["amfi_code", "date_key"], "performance_id")
     return ided.select("performance_id", "amfi_code", "date_key", "return_1y", "return_3y", "return_5y",
                        "expense_ratio", "is_anomaly")
 
