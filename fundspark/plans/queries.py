@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, warehouse
+from fundspark.plans.refresh import write_scorecard_reports
 from fundspark.plans.warehouse_load import load_warehouse
 from fundspark.session import ensure_checkpoint_dir, work_dir
 from fundspark.sources.payloads import nav_payload_flatten as flatten_payloads
-from fundspark.sources.payloads import payload_status
+from fundspark.sources.payloads import payload_status, write_per_scheme
 from fundspark.sources.tables import Tables
 from fundspark.streaming import jobs as streams
 
@@ -304,12 +305,15 @@ def percentile_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fund_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the scorecard, alpha-beta and tracking-error reports to a new folder and returns the scorecard."""
     t = _t(spark, folder)
-    return performance.fund_scorecard(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map)
+    return write_scorecard_reports(t.nav_history, t, work_dir(spark, "scorecard"))
 
 
 def top_scored_funds(spark: SparkSession, folder: str) -> DataFrame:
-    return performance.top_scored_funds(fund_scorecard(spark, folder))
+    t = _t(spark, folder)
+    return performance.top_scored_funds(performance.fund_scorecard(t.nav_history, t.index_levels, t.fund_master,
+                                                                   t.benchmark_map))
 
 
 def rebased_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,7 +448,12 @@ def benchmark_relative_cagr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nav_payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten_payloads(_t(spark, folder).nav_payloads)
+    """Stores each scheme's records and the status of every payload in a new folder and returns the stored records."""
+    payloads, out = _t(spark, folder).nav_payloads, work_dir(spark, "nav_payloads")
+    payload_status(payloads).write.parquet(f"{out}/status")
+    records = flatten_payloads(payloads)
+    stored = spark.read.schema(records.schema).parquet(write_per_scheme(records, f"{out}/schemes"))
+    return stored.select(*records.columns)
 
 
 def nav_history_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,25 @@ from fundspark.sources.sinks import write_report
 from fundspark.sources.tables import Tables
 
 
+def write_scorecard_reports(prices: DataFrame, t: Tables, out_dir: str, top_k: int = 5) -> DataFrame:
+    """Write the scorecard, the alpha-beta report and the tracking error of the ``top_k`` best funds under ``out_dir``.
+
+    Returns the scorecard, computed once.
+    """
+    card = performance.fund_scorecard(prices, t.index_levels, t.fund_master, t.benchmark_map).checkpoint(eager=True)
+    write_report(card, f"{out_dir}/fund_scorecard", order=["Overall_Rank", "amfi_code"])
+    fits = performance.alpha_beta(prices, t.index_levels, t.fund_master, t.benchmark_map)
+    write_report(fits, f"{out_dir}/alpha_beta", order=["Alpha_Rank", "amfi_code"])
+    errors = performance.tracking_error(prices, t.index_levels, t.fund_master, t.benchmark_map,
+                                        performance.top_scored_funds(card, top_k))
+    write_report(errors, f"{out_dir}/tracking_error_top{top_k}", order=["amfi_code"])
+    return card
+
+
 def fund_analytics_refresh(spark: SparkSession, folder: str, out_dir: str, top_k: int = 5) -> DataFrame:
     """Run the daily refresh over the input tables of ``folder``, writing under ``out_dir``; returns the scorecard.
 
-    1. upsert fetched NAV records into the stored NAV table (only touched months are rewritten);
+    1. upsert fetched NAV records into the stored NAV table (all its months are rebuilt);
     2. stop when the master's and the price history's fund sets differ;
     3. rebuild the forward-filled NAV fact;
     4. recompute CAGR, Sharpe/Sortino, alpha/beta, drawdowns and the scorecard on the merged prices;
@@ -27,18 +42,11 @@ def fund_analytics_refresh(spark: SparkSession, folder: str, out_dir: str, top_k
     prices = valid_nav(merged.select("amfi_code", "date", "nav")).checkpoint(eager=True)
     quality.require_equal_keys(t.fund_master, prices)
     warehouse.write_fact_nav(prices, base)
-    card = performance.fund_scorecard(prices, t.index_levels, t.fund_master, t.benchmark_map)
-    card = card.checkpoint(eager=True)
-    write_report(card, f"{base}/reports/fund_scorecard", order=["Overall_Rank", "amfi_code"])
-    ab = performance.alpha_beta(prices, t.index_levels, t.fund_master, t.benchmark_map)
-    write_report(ab, f"{base}/reports/alpha_beta", order=["Alpha_Rank", "amfi_code"])
+    card = write_scorecard_reports(prices, t, f"{base}/reports", top_k)
     write_report(performance.cagr_table(prices, t.fund_master), f"{base}/reports/cagr_comparison",
                  order=[F.col("CAGR_3Y").desc_nulls_last(), "amfi_code"])
     write_report(performance.sharpe_ranking(prices, t.fund_master), f"{base}/reports/sharpe_sortino_ranking",
                  order=["Sharpe_Rank", "amfi_code"])
     write_report(performance.max_drawdown(prices, t.fund_master), f"{base}/reports/max_drawdown",
                  order=["MaxDD_Rank", "amfi_code"])
-    top = performance.top_scored_funds(card, top_k)
-    te = performance.tracking_error(prices, t.index_levels, t.fund_master, t.benchmark_map, top)
-    write_report(te, f"{base}/reports/tracking_error_top5", order=["amfi_code"])
     return card

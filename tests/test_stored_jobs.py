@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fundspark.plans import investors, navfeed, queries, reports, warehouse
 from fundspark.schemas import NAV_HISTORY, NAV_PAYLOADS
-from fundspark.sources.payloads import payload_status
-from fundspark.sources.tables import load_folder
+from fundspark.plans.refresh import write_scorecard_reports
+from fundspark.sources.payloads import nav_payload_flatten, payload_status
+from fundspark.sources.tables import Tables, load_folder
 from tests.conftest import data_dir
 
 
@@ -92,3 +93,20 @@ def test_funds_of_one_index_share_its_growth(spark):
     rows = queries.benchmark_relative_cagr(spark, data_dir("sf0.001")).collect()
     growth = {(r.index_name, r.Index_CAGR_1Y) for r in rows}
     assert rows and len(growth) == len({name for name, _ in growth})
+
+
+def test_stored_payload_records_equal_the_flattened_ones(spark):
+    stored = queries.nav_payload_flatten(spark, data_dir("odd"))
+    plain = nav_payload_flatten(Tables(spark, data_dir("odd")).nav_payloads)
+    assert stored.schema == plain.schema and not plain.isEmpty()
+    assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty()
+
+
+def test_scorecard_writes_its_reports(spark):
+    out = tempfile.mkdtemp(prefix="fundspark-reports-")
+    t = Tables(spark, data_dir("sf0.001"))
+    card = write_scorecard_reports(t.nav_history, t, out, top_k=3)
+    assert card.count() == t.fund_master.count()
+    rows = {name: spark.read.option("header", True).csv(f"{out}/{name}").count()
+            for name in ("fund_scorecard", "alpha_beta", "tracking_error_top3")}
+    assert rows["fund_scorecard"] == card.count() and rows["alpha_beta"] > 0 and rows["tracking_error_top3"] <= 3
