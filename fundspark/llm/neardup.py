@@ -1,9 +1,10 @@
-"""Near-duplicate documents by weighted min-hash signatures made of darts.
+"""Near-duplicate documents by min-hash signatures made of darts.
 
 Every shingle owns a region as wide as its weight. Hashed darts fall on the region in a fixed order of time, each
 aimed at one coordinate of the signature, which keeps its earliest dart. Two documents agree in a coordinate with a
 probability equal to their weighted similarity. A document throws about as many darts as a full signature needs,
-however many shingles it has. Equal bands of coordinates make candidates, and candidates are compared exactly.
+however many shingles it has. Documents use weight 1 for each different shingle, so signatures and the exact comparison
+measure the same similarity. Equal bands of coordinates make candidates, and candidates are compared exactly.
 """
 
 from __future__ import annotations
@@ -64,15 +65,12 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, coordinates: int)
 
 
 def band_keys(text: str | None, bands: int, rows: int) -> np.ndarray | None:
-    """One hash per band of the text's signature; None for a text without words.
-
-    A shingle that occurs n times weighs 1 + ln n, so repeated lines count, but not without limit.
-    """
+    """One hash per band of the signature of the text's set of shingles; None for a text without words."""
     found = shingles(text)
     if not len(found):
         return None
-    elements, counts = np.unique(found, return_counts=True)
-    signature = dart_signature(elements, 1 + np.log(counts), bands * rows).reshape(bands, rows)
+    elements = np.unique(found)
+    signature = dart_signature(elements, np.ones(len(elements)), bands * rows).reshape(bands, rows)
     with np.errstate(over="ignore"):
         powers = np.multiply.accumulate(np.full(rows, STEP, dtype=np.uint64))
         return mixed((signature * powers).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(

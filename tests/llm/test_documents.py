@@ -164,6 +164,16 @@ def test_near_duplicates(spark, docs, texts):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_that_repeat_themselves(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(0, 60, 2):
+        text = words(rng, 200, 10**6)
+        rows += [(i, text), (i + 1, " ".join([text] * 4))]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in got)
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     elements = rng.integers(1, 2**63, 300).astype(np.uint64)
