@@ -10,11 +10,12 @@ measure the same similarity. Equal bands of coordinates make candidates, and can
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.common import stored, with_package
@@ -64,12 +65,10 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, coordinates: int)
             until *= 2
 
 
-def band_keys(text: str | None, bands: int, rows: int) -> np.ndarray | None:
-    """One hash per band of the signature of the text's set of shingles; None for a text without words."""
-    found = shingles(text)
-    if not len(found):
+def band_keys(elements: np.ndarray, bands: int, rows: int) -> np.ndarray | None:
+    """One hash per band of the signature of a set of shingles; None for an empty set."""
+    if not len(elements):
         return None
-    elements = np.unique(found)
     signature = dart_signature(elements, np.ones(len(elements)), bands * rows).reshape(bands, rows)
     with np.errstate(over="ignore"):
         powers = np.multiply.accumulate(np.full(rows, STEP, dtype=np.uint64))
@@ -83,13 +82,18 @@ def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 texts = part.column(1).to_pylist()
-                keys = [band_keys(t, bands, rows) for t in texts]
+                sizes, keys = [], []
+                for text in texts:
+                    elements = np.unique(shingles(text))
+                    sizes.append(len(elements))
+                    keys.append(band_keys(elements, bands, rows))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([xxhash.xxh3_128_digest((t or "").encode()) for t in texts]),
-                     pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "text_key", "bands"])
+                     pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "text_key", "size", "bands"])
 
     return with_package(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
-        sign, "doc_id long, text_key binary, bands array<long>")
+        sign, "doc_id long, text_key binary, size long, bands array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -112,6 +116,73 @@ def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _divided(members: DataFrame) -> DataFrame:
+    """The ``members`` of all buckets that hold more than one group."""
+    several = (members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low < high").select("key"))
+    return stored(members.join(several, "key"), "buckets")
+
+
+def _pair(a: str, b: str, threshold: float) -> Column:
+    """Whether members ``a`` and ``b`` are in different groups and near enough in size to reach ``threshold``."""
+    small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
+    return (F.col(f"{a}.group") != F.col(f"{b}.group")) & (small >= threshold * large)
+
+
+def _with_one(members: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Each member with one other: of the members drawn to stand for its buckets, the one it shares most of them with."""
+    drawn = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "size",
+                                                      "group")).alias("head"))
+    shared = (members.alias("m").join(drawn, "key").where(_pair("m", "head", threshold))
+              .groupBy(F.col("m.id").alias("a"), F.col("head.id").alias("b")).agg(F.count(F.lit(1)).alias("buckets")))
+    return (shared.groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def _with_all(members: DataFrame, largest: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of members that share a bucket and not a group.
+
+    One side leaves out the largest group of each bucket, so members of that group never meet each other.
+    """
+    others = members.join(largest, "key").where(F.col("group") != F.col("largest"))
+    once = (F.col("m.group") == F.col("o.largest")) | (F.col("m.id") < F.col("o.id"))
+    return (others.alias("o").join(members.alias("m"), (F.col("o.key") == F.col("m.key")) & once
+                                   & _pair("o", "m", threshold))
+            .select(F.greatest("o.id", "m.id").alias("a"), F.least("o.id", "m.id").alias("b")).distinct())
+
+
+def _grouped(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
+    """The groups (``node``, ``component``) that the similar pairs among all members of a bucket make.
+
+    Comparing with one drawn member joins true copies in linear work. Such turns go on while each at least halves the
+    pairs between groups; then, or once few are left, every remaining pair is compared.
+    """
+    groups, links, tried, before = None, None, None, float("inf")
+    for turn in count():
+        sizes = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+        buckets = stored(sizes.groupBy("key").agg(
+            F.max_by("group", F.struct("n", "group")).alias("largest"), F.sum("n").alias("n"),
+            ((F.sum("n").cast("double") * F.sum("n") - F.sum(F.col("n").cast("double") * F.col("n"))) / 2)
+            .alias("pairs")), "sizes")
+        rows, left = buckets.agg(F.sum("n"), F.sum("pairs")).first()
+        if not rows:
+            return groups
+        last = turn > 0 and (left <= 4 * rows or left > before / 2)
+        pairs = (_with_all(members, buckets.select("key", "largest"), threshold) if last
+                 else _with_one(members, turn, threshold))
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        found = stored(similar(pairs, texts, threshold), "links")
+        if not found.isEmpty():
+            links = links.union(found) if links else found
+            groups = stored(components(links), "groups")
+        if last:
+            return groups
+        tried, before = tried.union(pairs) if tried else pairs, left
+        if groups:
+            members = _divided(members.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+                "key", "id", "size", F.coalesce("component", "id").alias("group")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 40, rows: int = 8) -> DataFrame:
     """Group documents whose five-word shingles are similar, directly or through other documents.
 
@@ -120,32 +191,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 40, ro
     and blank texts have nothing to compare and stay alone; rows without a ``doc_id`` are left out.
 
     Similarity is the shared part of both sets of shingles (Jaccard). A pair at the threshold of 0.8 meets in a band
-    with probability 0.999, a more similar one almost surely. Copies of a text are one text from the start, and each
-    band compares its members with one representative, so a group of n near copies costs n comparisons, not n².
+    with probability 0.999, a more similar one almost surely, and every pair that meets is compared unless other
+    documents join it already. Copies of a text are one text from the start, and a group of n near copies costs about n
+    comparisons, not n²; only documents that share a band without being similar are compared pair by pair.
     """
     signed = stored(_signatures(docs.where(F.col("doc_id").isNotNull()), bands, rows), "signatures")
-    texts = signed.where(F.col("bands").isNotNull()).groupBy("text_key").agg(F.min("doc_id").alias("id"),
-                                                                          F.first("bands").alias("bands"))
-    members = texts.select("id", F.posexplode("bands").alias("band", "key"))
-    heads = (members.groupBy("band", "key").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
-    pairs = stored(members.join(heads, ["band", "key"]).where("id <> b").groupBy(F.col("id").alias("a"), "b")
-                   .agg(F.count(F.lit(1)).alias("bands")), "pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    compared = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
-                      .groupBy(F.col("doc_id").alias("id")).agg(F.max("text").alias("text")), "compared")
-    first = pairs.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
-    links = stored(similar(first, compared, threshold), "links")
-    groups = stored(components(links), "groups")
-    rest = (pairs.select("a", "b").join(first.withColumn("done", F.lit(True)), ["a", "b"], "left_anti")
-            .join(groups.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left")
-            .join(groups.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    more = stored(similar(rest, compared, threshold), "links")
-    if not more.isEmpty():
-        groups = components(links.union(more))
-    named = texts.select("text_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "text_key", F.coalesce("component", "id").alias("class_id"))
+    texts = signed.where(F.col("bands").isNotNull()).groupBy("text_key").agg(
+        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    members = _divided(texts.select("id", "size", F.explode("bands").alias("key"), F.col("id").alias("group")))
+    compared = stored(docs.select("doc_id", "text").join(
+        members.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+        .groupBy(F.col("doc_id").alias("id")).agg(F.max("text").alias("text")), "compared")
+    groups = _grouped(members, compared, threshold)
+    named = texts.select("text_key", "id", F.col("id").alias("class_id"))
+    if groups:
+        named = texts.select("text_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+            "text_key", F.coalesce("component", "id").alias("class_id"))
     alone = signed.where(F.col("bands").isNull()).select("doc_id", F.col("doc_id").alias("class_id"))
-    grouped = signed.where(F.col("bands").isNotNull()).join(named, "text_key").select("doc_id", "class_id")
+    grouped = signed.where(F.col("bands").isNotNull()).join(named.select("text_key", "class_id"), "text_key").select(
+        "doc_id", "class_id")
     return grouped.union(alone).withColumn("kept", F.col("doc_id") == F.col("class_id"))

@@ -164,6 +164,16 @@ def test_near_duplicates(spark, docs, texts):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_behind_unlike_documents(spark):
+    """A shared text and its extension are found although many earlier documents hold that text too."""
+    rng = np.random.default_rng(8)
+    notice = words(rng, 300, 10**6)
+    rows = [(i, f"{notice} {words(rng, 130, 10**6)}") for i in range(600)]
+    rows += [(1000, notice), (1001, f"{notice} {words(rng, 60, 10**6)}")]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert [(r["doc_id"], r["class_id"]) for r in got] == [(1001, 1000)]
+
+
 def test_near_duplicates_that_repeat_themselves(spark):
     rng = np.random.default_rng(9)
     rows = []
