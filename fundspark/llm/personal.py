@@ -1,13 +1,15 @@
 """Find and remove personal data: contact and card numbers by form, and words that give their owner away.
 
 A word can disclose a protected entity (an address, a number) without looking like one. The corpus tells how strongly:
-of the documents that hold the word, the share that also hold the entity next to it, against the entity's share of all
+of the documents that hold the word, the share that also hold the entity anywhere, against the entity's share of all
 documents. Their ratio in bits is what the word reveals. Words above the threshold are generalised like the entity
 itself. Everything runs on DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SPAN = "struct<start:int,end:int,kind:string>"
-#: White space as the sources separate words.
-GAP = r"[\x20\x09-\x0D]+"
+FOUND = "array<struct<start:int,end:int,kind:string,found:string>>"
+LETTER = r"[\p{L}\p{M}\p{N}]"
+#: What stands between white space, without the punctuation around it.
+WORD = rf"{LETTER}(?:[^\x20\x09-\x0D]*{LETTER})?"
 
 
 def _digits(text: Column) -> Column:
@@ -40,65 +44,74 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: Column, valid, kind: str) -> Column:
-    """Spans and texts of the leftmost non-overlapping matches, each with a few characters before and after it."""
-    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    steps = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("before"),
-                         F.slice(between, 2, F.size(found)).alias("after"))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:string,found:string,before:string,after:string>>")
+def _matches(text: Column, pattern: str, valid: Callable[[Column], Column], kind: str) -> Column:
+    """Spans and texts of those leftmost non-overlapping matches that are ``valid``."""
+    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    steps = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("before"))
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["before"])
         end = start + F.length(item["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), item["found"].alias("found"),
-                        F.substring(item["before"], -80, 80).alias("before"),
-                        F.substring(item["after"], 1, 80).alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), item["found"].alias("found"))
+        return F.struct(end.alias("at"), F.when(valid(item["found"]), F.concat(state["spans"], F.array(span)))
+                        .otherwise(state["spans"]).alias("spans"))
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("spans")), step,
+                       lambda s: s["spans"])
 
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.filter(spans, lambda s: valid(s["found"]))
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of every span, so all other places stay the same."""
+    def step(state: Column, span: Column) -> Column:
+        at = F.greatest(state["at"], span["end"])
+        blank = F.repeat(F.lit(" "), at - F.greatest(state["at"], span["start"]))
+        return F.struct(at.alias("at"), F.concat(
+            state["text"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), blank).alias("text"))
+
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
+        F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+        lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text)))))
 
 
 def entity_spans(docs: DataFrame) -> DataFrame:
-    """Emails, IP addresses, card and phone numbers of every text: ``doc_id`` and ``entities``, an array with each
-    match's span, kind, text and surroundings. Null texts count as empty."""
+    """Emails, IP addresses, card and phone numbers of every text: ``doc_id``, ``entities``, an array with each match's
+    span, kind and text, and ``words``, the different words outside them in lower case. Null texts count as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     hints = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,found:string,before:string,after:string>>")
-    kinds = [F.when(text.contains(hints[kind]), _matches(text, F.lit(pattern), lambda m, k=kind: _valid(k, m), kind))
-             .otherwise(none) for kind, pattern in KINDS.items()]
-    return docs.select("doc_id", F.concat(*kinds).alias("entities"))
+    kinds = [F.when(text.contains(hints[kind]), _matches(text, pattern, lambda m, k=kind: _valid(k, m), kind))
+             .otherwise(F.array().cast(FOUND)) for kind, pattern in KINDS.items()]
+    rest = F.lower(_blanked(F.col("text"), F.col("entities")))
+    return docs.select("doc_id", text.alias("text"), F.concat(*kinds).alias("entities")).select(
+        "doc_id", "entities", F.array_distinct(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("words"))
 
 
-def disclosing_words(docs: DataFrame, entities: DataFrame, least_documents: int = 5, share: float = 0.5,
-                     bits: float = 4.0, reach: int = 3) -> DataFrame:
+def disclosing_words(entities: DataFrame, least_documents: int = 5, share: float = 0.5, bits: float = 4.0) -> DataFrame:
     """Words that reveal a protected entity: ``word`` and ``bits``, the most it says about any entity.
 
-    A word counts as a witness of an entity where it stands within ``reach`` words of it. It discloses the entity if it
-    does so in ``least_documents`` different documents, in at least ``share`` of all documents that hold the word, and
-    if that is 2^``bits`` times as often as the entity occurs anywhere.
+    ``entities`` comes from :func:`entity_spans`. A word is a witness of every entity in the same document, wherever the
+    two stand. It discloses the entity if it does so in ``least_documents`` different documents, in at least ``share`` of
+    all documents that hold the word, and if that is 2^``bits`` times as often as the entity occurs anywhere. Entities
+    and words whose own number of documents rules this out are left out before pairs are counted.
     """
-    near = entities.select("doc_id", F.explode("entities").alias("e")).select(
-        "doc_id", F.xxhash64("e.found").alias("entity"), F.explode(F.array_distinct(F.concat(
-            F.slice(F.reverse(F.split(F.rtrim("e.before"), GAP)), 1, reach),
-            F.slice(F.split(F.ltrim("e.after"), GAP), 1, reach)))).alias("word"))
-    near = near.where(F.length("word").between(3, 40) & F.col("word").rlike(r"^\p{L}+[.,;:!?]?$"))
-    witnesses = stored(near.distinct().groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
-                       .where(F.col("together") >= least_documents), "witnesses")
-    total = docs.count()
-    held = (entities.select("doc_id", F.explode(F.array_distinct(F.transform(
-        "entities", lambda e: F.xxhash64(e["found"])))).alias("entity")).groupBy("entity")
-        .agg(F.count(F.lit(1)).alias("entity_documents")))
-    known = (_words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("word_documents"))
-             .join(witnesses, "word").join(held, "entity"))
+    total = entities.count()
+    most = total / 2**bits
+    held = entities.select("doc_id", F.explode(F.array_distinct(F.transform(
+        "entities", lambda e: F.xxhash64(e["found"])))).alias("entity"))
+    rare = stored(held.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_documents"))
+                  .where(F.col("entity_documents").between(least_documents, most)), "rare")
+    if rare.isEmpty():
+        return rare.select(F.lit("").alias("word"), F.lit(0.0).alias("bits"))
+    spoken = entities.select("doc_id", F.explode("words").alias("word"))
+    known = stored(spoken.groupBy("word").agg(F.count(F.lit(1)).alias("word_documents"))
+                   .where(F.col("word_documents").between(least_documents, most / share)), "known")
+    owners = stored(held.join(rare, "entity"), "owners")
+    together = (spoken.join(owners.select("doc_id").distinct(), "doc_id", "left_semi").join(known, "word")
+                .join(owners, "doc_id").groupBy("entity", "word", "entity_documents", "word_documents")
+                .agg(F.count(F.lit(1)).alias("together")))
     told = F.log2(F.col("together") / F.col("word_documents") * total / F.col("entity_documents"))
-    return (known.where(F.col("together") >= share * F.col("word_documents")).groupBy("word")
-            .agg(F.max(told).alias("bits")).where(F.col("bits") >= bits))
-
-
-def _words(docs: DataFrame) -> DataFrame:
-    """Every different word of each document."""
-    return docs.select("doc_id", F.explode(F.array_distinct(F.split("text", GAP))).alias("word"))
+    return (together.where((F.col("together") >= least_documents)
+                           & (F.col("together") >= share * F.col("word_documents")))
+            .groupBy("word").agg(F.max(told).alias("bits")).where(F.col("bits") >= bits))
 
 
 def personal_spans(docs: DataFrame, **thresholds) -> DataFrame:
@@ -106,24 +119,25 @@ def personal_spans(docs: DataFrame, **thresholds) -> DataFrame:
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored. Returns ``doc_id`` and ``spans``, an array
     of start, end (exclusive, in code points) and kind, ordered by start. Kinds are those of :data:`KINDS` and ``term``
-    for disclosing words; see :func:`disclosing_words` for the thresholds. Terms that touch another span are left out.
+    for disclosing words in any case and punctuation; see :func:`disclosing_words` for the thresholds.
     Null and empty texts have no spans; an empty table gives none.
     """
     entities = stored(entity_spans(docs), "entities")
-    words = stored(disclosing_words(docs, entities, **thresholds), "words")
+    words = stored(disclosing_words(entities, **thresholds), "words")
     base = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"),
                                                       e["kind"].alias("kind")))
     found = entities.select("doc_id", base.alias("base"))
     if words.isEmpty():
         return found.select("doc_id", _in_order(F.col("base")).alias("spans"))
-    holders = (_words(docs).join(words, "word").groupBy(F.col("doc_id").alias("id"))
-               .agg(F.collect_list(F.concat(F.lit(r"\Q"), "word", F.lit(r"\E"))).alias("words")))
-    pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join("words", "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
-    terms = stored(docs.join(holders, docs["doc_id"] == holders["id"]).select("id", F.transform(
-        _matches(docs["text"], pattern, lambda m: F.lit(True), "term"), lambda e: F.struct(
-            e["start"].alias("start"), e["end"].alias("end"), e["kind"].alias("kind"))).alias("terms")), "terms")
-    apart = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] <= t["end"]) & (t["start"] <= b["end"])))
-    spans = F.concat("base", F.coalesce(apart, F.array().cast(f"array<{SPAN}>")))
+    holders = (entities.select("doc_id", F.explode("words").alias("word")).join(words, "word")
+               .groupBy("doc_id").agg(F.collect_set("word").alias("disclosing")))
+    marked = entities.select("doc_id", "entities").join(holders, "doc_id").withColumnRenamed("doc_id", "id")
+    terms = stored(docs.join(marked, docs["doc_id"] == marked["id"]).select(
+        "id", "disclosing", _blanked(docs["text"], F.col("entities")).alias("rest")).select("id", F.transform(
+            _matches(F.col("rest"), WORD, lambda m: F.array_contains("disclosing", F.lower(m)), "term"),
+            lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"), e["kind"].alias("kind")))
+            .alias("terms")), "terms")
+    spans = F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
     return (found.join(terms, found["doc_id"] == terms["id"], "left").select("doc_id", _in_order(spans).alias("spans")))
 
 

@@ -206,6 +206,19 @@ def test_personal_data(spark):
     assert clean[10] == "unusual10 [term] [email] word10" and clean[20] == "plain text number20"
 
 
+def test_names_far_from_the_address_they_give_away(spark):
+    """Names and addresses here are made up for the test."""
+    filler = " ".join(f"plain{i}" for i in range(60))
+    names = ["O'Brienne", "(Jean-Lucien)", "Li,", "LI", "\"li\"", "Li"]
+    rows = [(i, f"Dear {name} and Li: {filler} write to desk@x.example") for i, name in enumerate(names * 6)]
+    rows += [(i, f"Dear reader and friend: {filler}") for i in range(100, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal.without_personal_data(docs).collect()}
+    greetings = [clean[i].split(" and ")[0] for i in range(6)]
+    assert greetings == ["Dear [term]", "Dear ([term])", "Dear [term],", "Dear [term]", "Dear \"[term]\"", "Dear [term]"]
+    assert clean[0].split(" and ")[1].startswith("[term]: plain0 ") and clean[100] == rows[36][1]
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Insults here are invented words."""
     rng = np.random.default_rng(6)
