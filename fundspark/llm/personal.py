@@ -153,9 +153,11 @@ def _in_order(spans: Column) -> Column:
 def without_personal_data(docs: DataFrame, **thresholds) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, as in ``[email]``.
 
-    Overlapping spans become one, named after the first. All columns and rows are kept.
+    Overlapping spans become one, named after the first. All columns and rows are kept, repeated rows as often as they
+    come.
     """
-    spans = personal_spans(docs, **thresholds).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), "spans")
+    spans = (personal_spans(docs, **thresholds).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("_id"), "spans").dropDuplicates(["_id"]))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fundspark.llm import mixing, neardup, packing, passages, personal, queries, sharding, substrings, toxicity
 
 SCHEMA = "doc_id long, text string, source string, shard string, _cell int, size string"
@@ -219,6 +220,16 @@ def test_names_far_from_the_address_they_give_away(spark):
     assert clean[0].split(" and ")[1].startswith("[term]: plain0 ") and clean[100] == rows[36][1]
 
 
+def test_repeated_rows_stay_single(spark):
+    """The address here is made up for the test."""
+    rows = [(1, "write to someone@x.example")] * 3 + [(2, "other text"), (None, "no id"), (None, "no id either")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = [tuple(r) for r in personal.without_personal_data(docs).where("doc_id = 1").collect()]
+    assert cleaned == [(1, "write to [email]")] * 3
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == ["no id", "no id either", "other text", "write to someone@x.example"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Insults here are invented words."""
     rng = np.random.default_rng(6)
