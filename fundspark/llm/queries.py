@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm.common import table
+from fundspark.llm.filteraudit import audit_filters
 from fundspark.llm.mixing import mix_sources
 from fundspark.llm.neardup import near_duplicates
 from fundspark.llm.packing import place_pieces, tokenised_pieces
@@ -18,6 +19,7 @@ from fundspark.llm.passages import remove_repeated_passages
 from fundspark.llm.personal import personal_spans
 from fundspark.llm.sharding import shard_documents
 from fundspark.llm.substrings import remove_repeated_substrings
+from fundspark.llm.subwords import decode_documents, encode_documents
 from fundspark.llm.topk import top_inner_products
 from fundspark.llm.toxicity import score_toxicity, train_chain
 from fundspark.llm.vectordups import near_duplicate_vectors
@@ -108,3 +110,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "toxicity.score",
                          (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"),
                          "toxicity.toxic_words", "toxicity.spans")
+
+
+def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length in tokens, with digests of its token ids and of what they decode to."""
+    decoded = decode_documents(encode_documents(table(spark, folder, "documents"), vocabulary_path()), vocabulary_path())
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each language, for every order in which they may run.
+
+    A: under 200 words. B: less than half of the words are different. C: over 3% capital letters. D: has a mark of code or
+    markup. E: a copy of an earlier document.
+    """
+    n, distinct = F.size("words"), F.size(F.array_distinct("words"))
+    filters = {"A": n < 200, "B": 100 * distinct < 50 * n,
+               "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 3 * F.length("text"), "D": F.col("text").rlike("[#$%&*|]")}
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), filters, copies="E")
