@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fundspark.session import work_dir
 
 PACKAGE = Path(__file__).resolve().parents[1]
+_remembering: dict[str, Callable[[], None]] = {}
 CLEAN_SHUFFLE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +31,18 @@ def with_package(df: DataFrame) -> DataFrame:
     return df
 
 
+def remember_alone(owner: str, forget: Callable[[], None]) -> None:
+    """Let only ``owner`` remember words in this Python worker, which serves one operator after another.
+
+    ``forget`` frees its memory as soon as another operator calls this.
+    """
+    if owner not in _remembering:
+        for free in _remembering.values():
+            free()
+        _remembering.clear()
+        _remembering[owner] = forget
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from fundspark.llm.common import remember_alone
+
 REMEMBERED = 500_000
 BASE = 0x2545F4914F6CDD1D
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -21,7 +23,9 @@ class WordHashes(dict):
     """Remembers the hash of each word; words are bytes."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
+        if not self:
+            remember_alone("word hashes", self.clear)
+        elif len(self) >= REMEMBERED:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundspark.llm.common import numbered, stored, with_package
+from fundspark.llm.common import numbered, remember_alone, stored, with_package
 
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 #: The split of the vocabulary's pre-tokeniser, applied to lower-cased text.
@@ -148,6 +148,7 @@ _encoders: dict[str, WordEncoder] = {}
 
 def encoder(path: str) -> WordEncoder:
     """One encoder per Python worker, so that its memory of words serves all tasks."""
+    remember_alone("packing", _encoders.clear)
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]

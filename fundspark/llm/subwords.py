@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
-from fundspark.llm.common import with_package
+from fundspark.llm.common import remember_alone, with_package
 
 REMEMBERED = 200_000
 ROWS = 256
@@ -101,6 +101,7 @@ _encoders: dict[str, FragmentEncoder] = {}
 
 def encoder(path: str) -> FragmentEncoder:
     """One encoder per Python worker, so that its memory of words serves all tasks."""
+    remember_alone("subwords", _encoders.clear)
     if path not in _encoders:
         _encoders[path] = FragmentEncoder(path)
     return _encoders[path]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.llm.common import with_package
+from fundspark.llm.common import remember_alone, with_package
 
 SCORES = "struct<score:double,toxic_words:bigint,spans:array<struct<start:int,end:int>>>"
 BEGINNINGS = range(3, 9)
@@ -26,6 +26,8 @@ MARKS = string.punctuation
 REMEMBERED = 400_000
 #: Longest token sequence to train on; longer documents are several ones. Scoring takes whole documents.
 SEQUENCE = 256
+#: Documents whose tokens are scored together.
+PART = 1024
 
 
 def features(word: str) -> list[str]:
@@ -208,31 +210,31 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """``docs`` with ``toxicity``: a struct of the score from 0 to 1, the number of toxic words and their spans.
 
     ``docs`` has ``text``; all its columns and rows are kept. Spans are runs of toxic words, as positions of the first
-    word and the one after the last. Null and empty texts have no words, and the score of a text without evidence.
+    word and the one after the last. Null and empty texts have no words, and the score of a text without evidence. A column
+    ``toxicity`` of ``docs`` is replaced. Only texts go to Python and only scores come back.
     """
+    with_package(docs)
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     shape = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                part = batch.slice(at, 2048)
-                words = [(t.as_py() or "").encode().split() for t in part.column(part.num_columns - 1)]
-                seen, likely, starts = evidence(shared.value, words)
-                scores = 1 / (1 + np.exp(-np.clip(seen @ shared.value.calibration, -30, 30)))
-                toxic = likely > 0.5
-                spans = []
-                for start, own in zip(starts.tolist(), words):
-                    flags = toxic[start:start + len(own)]
-                    edges = np.flatnonzero(np.diff(flags.view(np.int8), prepend=0, append=0)) if flags.any() else []
-                    spans.append([{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])])
-                found = pa.StructArray.from_arrays(
-                    [pa.array(scores), pa.array([sum(s["end"] - s["start"] for s in x) for x in spans], pa.int64()),
-                     pa.array(spans, pa.list_(shape))], names=["score", "toxic_words", "spans"])
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found],
-                                                 names=[*batch.schema.names[:-1], "toxicity"])
-
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return with_package(docs.select(*columns, F.col("text").alias("_text"))).mapInArrow(
-        score, f"{schema}, toxicity {SCORES}")
+    def judged(texts: pa.Array) -> pa.Array:
+        words = [(t.as_py() or "").encode().split() for t in texts]
+        seen, likely, starts = evidence(shared.value, words)
+        scores = 1 / (1 + np.exp(-np.clip(seen @ shared.value.calibration, -30, 30)))
+        toxic = likely > 0.5
+        spans = []
+        for start, own in zip(starts.tolist(), words):
+            flags = toxic[start:start + len(own)]
+            edges = np.flatnonzero(np.diff(flags.view(np.int8), prepend=0, append=0)) if flags.any() else []
+            spans.append([{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])])
+        return pa.StructArray.from_arrays(
+            [pa.array(scores), pa.array([sum(s["end"] - s["start"] for s in x) for x in spans], pa.int64()),
+             pa.array(spans, pa.list_(shape))], names=["score", "toxic_words", "spans"])
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remember_alone("toxicity", shared.value.known.clear)
+        for texts in batches:
+            yield pa.concat_arrays([judged(texts.slice(at, PART)) for at in range(0, len(texts), PART)])
+
+    score_texts = F.arrow_udf(score, SCORES).asNondeterministic()
+    return docs.withColumn("toxicity", score_texts("text"))
