@@ -75,12 +75,22 @@ def test_profile_skips_only_the_corrupt_table(spark):
 @pytest.mark.parametrize("payload, status, n", [
     (None, "NULL", 0), (" ", "malformed", 0), ("[1]", "malformed", 0), ('{"data": 5}', "malformed", 0),
     ('{"data": [{"date"', "malformed", 0), ("{}", "empty", 0), ('{"data": null}', "empty", 0), ('{"data": []}', "empty", 0),
-    (' {"data": [{"nav": "N.A."}, 3]} ', "ok", 2), ('{"DATA": [1]}', "empty", 0)])
+    (' {"data": [{"nav": "N.A."}, 3]} ', "ok", 2), ('{"DATA": [1]}', "empty", 0), ('{"data": [1]} x', "malformed", 0),
+    ('{"data": [1]}] x', "malformed", 0), ('{"data": [1]}, {"data": [1]}', "malformed", 0)])
 def test_payload_status(spark, payload, status, n):
     row = payload_status(spark.createDataFrame([("Fund", 1, dt.datetime(2026, 7, 1), payload)], NAV_PAYLOADS)).first()
     assert (row.status, row.n_records) == (status, n)
 
 
+def test_odd_elements_cost_only_their_own_values(spark):
+    payloads = ['{"data": [{"date": "01-01-2024", "nav": "10"}, "N.A.", null, [1], {"date": 5, "nav": {"a": 1}}, {"nav": 2.5}]}',
+                '{"data": [{"date": "02-01-2024", "nav": " 11.5 "}]}', '{"data": [{"date": "03-01-2024", "nav": "12"}]} x']
+    df = spark.createDataFrame([("Fund", 1, dt.datetime(2026, 7, 1), p) for p in payloads], NAV_PAYLOADS)
+    flat = nav_payload_flatten(df).collect()
+    assert len(flat) == sum(r.n_records for r in payload_status(df).collect()) == 7
+    assert {(r.nav_date, r.nav) for r in flat} == {(dt.date(2024, 1, 1), 10.0), (dt.date(2024, 1, 2), 11.5), (None, 2.5), (None, None)}
+
+
 def test_sip_stoppage(spark):
     months = {"a": (1, 5), "b": (1, 4), "c": (1, 2), "d": (1, 2, 3, 4, 5, 6)}
     rows = [(who, dt.date(2026, m, 5), " PAID ") for who, due in months.items() for m in due]
