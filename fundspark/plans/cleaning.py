@@ -110,6 +110,12 @@ def clean_transactions(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return tag_transactions(raw, as_of).where(F.col("_drop_step").isNull()).select(*CLEAN_COLUMNS)
 
 
+def clean_lines(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The rows of :func:`clean_transactions` with ``line``, a digest of the raw row that tells it in later deliveries."""
+    kept = tag_transactions(raw, as_of).where(F.col("_drop_step").isNull())
+    return kept.select(*CLEAN_COLUMNS, F.unhex(F.md5(F.to_json("_raw"))).alias("line"))
+
+
 def cleaning_log(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Audit log ``(step, metric, value)`` of :func:`clean_transactions`; each count is taken on the rows reaching
     its step, so ``final_rows`` plus every drop count equals ``rows_loaded``."""

@@ -66,12 +66,12 @@ def dim_fund_enriched(fund_master: DataFrame, nav_history: DataFrame, txn: DataF
 
 # --- facts ------------------------------------------------------------------------------------------------------
 
-def fact_transaction_rows(txn: DataFrame) -> DataFrame:
-    """Cleaned rows in the fact's layout (no id yet): ``date_key`` and a 0/1 anomaly flag."""
+def fact_transaction_rows(txn: DataFrame, *more: str) -> DataFrame:
+    """Cleaned rows in the fact's layout (no id yet): ``date_key`` and a 0/1 anomaly flag; ``more`` columns follow."""
     return txn.select(
         "investor_id", F.col("transaction_date").alias("date_key"), "amfi_code", "transaction_type", "amount_inr",
         "state", "city", "city_tier", "age_group", "gender", "annual_income_lakh", "payment_mode", "kyc_status",
-        F.col("date_anomaly_flag").cast("int").alias("date_anomaly_flag"))
+        F.col("date_anomaly_flag").cast("int").alias("date_anomaly_flag"), *more)
 
 
 def fact_rule_breaks() -> F.Column:
@@ -103,17 +103,27 @@ def fact_transactions(txn: DataFrame) -> DataFrame:
     return ided.select(*[f.name for f in FACT_TRANSACTIONS.fields])
 
 
-def daily_navs(nav_history: DataFrame) -> DataFrame:
-    """Daily NAV per fund from its first to its last valid date; carried days flagged ``was_forward_filled`` 1."""
-    valid = valid_nav(nav_history)
+def price_stretches(nav_history: DataFrame) -> DataFrame:
+    """Valid prices ``(amfi_code, date, nav)`` with ``until``, the last day on which each one holds.
+
+    That is the day before the fund's next price; the last price holds on its own day only.
+    """
     nxt = F.lead("date").over(Window.partitionBy("amfi_code").orderBy("date"))
-    spans = valid.withColumn("_next", nxt)
-    days = spans.select("amfi_code", "nav", "date", F.explode(F.sequence(
-        F.col("date"), F.coalesce(F.date_sub("_next", 1), F.col("date")))).alias("date_key"))
+    return valid_nav(nav_history).withColumn("until", F.coalesce(F.date_sub(nxt, 1), F.col("date")))
+
+
+def spread_days(stretches: DataFrame) -> DataFrame:
+    """One row per day of each stretch; days after the first are carried, ``was_forward_filled`` 1."""
+    days = stretches.select("amfi_code", "nav", "date", F.explode(F.sequence("date", "until")).alias("date_key"))
     return days.select("amfi_code", "date_key", "nav",
                        (F.col("date_key") != F.col("date")).cast("int").alias("was_forward_filled"))
 
 
+def daily_navs(nav_history: DataFrame) -> DataFrame:
+    """Daily NAV per fund from its first to its last valid date; carried days flagged ``was_forward_filled`` 1."""
+    return spread_days(price_stretches(nav_history))
+
+
 def fact_nav_forward_fill(nav_history: DataFrame) -> DataFrame:
     """The rows of :func:`daily_navs` with ``nav_id`` 1..n by fund and date."""
     ided = with_row_ids(daily_navs(nav_history), ["amfi_code", "date_key"], "nav_id")
@@ -153,12 +163,17 @@ def fact_performance_load(scheme_performance: DataFrame) -> DataFrame:
                        "expense_ratio", "is_anomaly")
 
 
-def monthly_aum(aum_snapshots: DataFrame) -> DataFrame:
-    """One AUM per fund and month: the latest valid snapshot of the month (largest value on a tied date)."""
+def last_snapshots(aum_snapshots: DataFrame) -> DataFrame:
+    """The latest valid snapshot per fund and month (largest value on a tied date), with its date."""
     valid = aum_snapshots.where(F.col("aum_inr").isNotNull() & (F.col("aum_inr") >= 0))
     monthly = (valid.groupBy("amfi_code", F.date_format("snapshot_date", "yyyy-MM").alias("year_month"))
                .agg(F.max(F.struct("snapshot_date", "aum_inr")).alias("_last")))
-    return monthly.select("amfi_code", "year_month", F.col("_last.aum_inr").alias("aum_inr"))
+    return monthly.select("amfi_code", "year_month", "_last.aum_inr", "_last.snapshot_date")
+
+
+def monthly_aum(aum_snapshots: DataFrame) -> DataFrame:
+    """One AUM per fund and month, from :func:`last_snapshots`."""
+    return last_snapshots(aum_snapshots).drop("snapshot_date")
 
 
 def fact_aum_monthly(aum_snapshots: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from fundspark.plans import warehouse as w
 from fundspark.schemas import FACT_AUM, FACT_NAV, FACT_PERFORMANCE, FACT_TRANSACTIONS
 
 
-def _missing(*columns: str) -> Column:
+def rule_missing(*columns: str) -> Column:
     """The first NOT NULL rule that a row breaks."""
     return F.coalesce(*[F.when(F.col(c).isNull(), f"{c} NOT NULL") for c in columns])
 
 
-def _require_unique(rows: DataFrame, key: list[str], name: str) -> None:
+def require_unique(rows: DataFrame, key: list[str], name: str) -> None:
     if not rows.groupBy(*key).count().where("count > 1").isEmpty():
         raise w.LoadCheckFailed(f"{name}: {', '.join(key)} not unique")
 
@@ -37,17 +37,17 @@ def load_warehouse(txn: DataFrame, fund_master: DataFrame, nav_history: DataFram
         return spark.read.parquet(path)
 
     funds = w.dim_fund_enriched(fund_master, nav_history, txn)
-    _require_unique(funds, ["amfi_code"], "dim_fund")
+    require_unique(funds, ["amfi_code"], "dim_fund")
     funds = store(funds, "dim_fund")
     store(funds.where(~F.col("expense_ratio").between(*w.EXPENSE_BOUNDS)), "implausible_expense_ratios")
 
     offered = {
         "fact_transactions": (w.fact_transaction_rows(txn), w.fact_rule_breaks(), FACT_TRANSACTIONS),
         "fact_nav": (w.daily_navs(nav_history), F.coalesce(
-            _missing("amfi_code", "date_key", "nav"), F.when(F.col("nav") <= 0, "nav > 0")), FACT_NAV),
-        "fact_performance": (w.performance_rows(scheme_performance), _missing("amfi_code", "date_key"), FACT_PERFORMANCE),
+            rule_missing("amfi_code", "date_key", "nav"), F.when(F.col("nav") <= 0, "nav > 0")), FACT_NAV),
+        "fact_performance": (w.performance_rows(scheme_performance), rule_missing("amfi_code", "date_key"), FACT_PERFORMANCE),
         "fact_aum": (w.monthly_aum(aum_snapshots), F.coalesce(
-            _missing("amfi_code", "year_month", "aum_inr"), F.when(F.col("aum_inr") < 0, "aum_inr >= 0")), FACT_AUM)}
+            rule_missing("amfi_code", "year_month", "aum_inr"), F.when(F.col("aum_inr") < 0, "aum_inr >= 0")), FACT_AUM)}
     checked = {}
     for name, (rows, rule, _) in offered.items():
         unknown = (rows.select("amfi_code").distinct().join(funds, "amfi_code", "left_anti")
@@ -75,7 +75,7 @@ def load_warehouse(txn: DataFrame, fund_master: DataFrame, nav_history: DataFram
         period = "year_month" if "year_month" in columns else "date_key"
         loadable = checked[name].where("rule IS NULL").drop("rule")
         if name != "fact_transactions":
-            _require_unique(loadable, ["amfi_code", period], name)
+            require_unique(loadable, ["amfi_code", period], name)
         held = store(checked[name].where("rule IS NOT NULL"), f"quarantine_{name}")
         order = ["amfi_code", period, *[c for c in columns if c not in ("amfi_code", period)]]
         loaded = store(with_row_ids(loadable, order, id_column).select(id_column, *columns), name)
