@@ -157,6 +157,25 @@ def with_percentile_score(df: DataFrame, value: str, score_col: str, ascending:
             .drop("_before", "_ties", "_n"))
 
 
+def with_percentile_scores(df: DataFrame, key: list[str], scores: dict[str, tuple[str, bool]],
+                           group: tuple[str, ...] = ()) -> DataFrame:
+    """Several :func:`with_percentile_score` columns in one pass: ``scores[value] = (score column, ascending)``.
+
+    The values are stacked under their names and ranked together within name and ``group``, whose columns belong to the
+    ``key`` that identifies a row. Floating-point values must be stored, so that both reads see the same ones.
+    """
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(value).alias("_name"), (F.col(value) if up else -F.col(value)).cast("double").alias("_value"))
+        for value, (_, up) in scores.items()]))
+    long = df.select(*key, stacked.alias("_s")).select(*key, "_s.*").where(F.col("_value").isNotNull())
+    within = ["_name", *group]
+    ranks = _prefixed(cumulative(long, "_value", True, tuple(within)), [*within, "_value"], "_r")
+    score = 100.0 * (F.col("_before") + (F.col("_ties") + 1) / 2.0) / F.col("_n")
+    wide = (long.join(ranks, _null_safe_on(long, ranks, [*within, "_value"], "_r")).groupBy(*key)
+            .agg(*[F.max(F.when(F.col("_name") == value, score)).alias(name) for value, (name, _) in scores.items()]))
+    return df.join(wide, key, "left")
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, position_col: str) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k.
 

@@ -12,16 +12,23 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.functions import valid_positive
 from fundspark.functions.stats import slope_p_value
-from fundspark.operators.ranking import top_k_per_group, value_ranks, with_percentile_score, with_rank
+from fundspark.operators.ranking import (
+    top_k_per_group, value_ranks, with_percentile_score, with_percentile_scores, with_rank,
+)
 from fundspark.operators.series import (
-    daily_returns, in_window, trailing_window, valid_index, valid_nav, window_bounds, with_drawdown,
+    daily_returns, in_window, trailing_window, valid_index, valid_nav, window_bounds, with_drawdown, with_returns,
 )
 from fundspark.session import ensure_checkpoint_dir
 
 PERIODS_PER_YEAR = 252
 RISK_FREE_RATE = 0.065
 HORIZONS = (1, 3, 5)
+# The metric behind each percentile score and whether more is better.
+SCORED = {"CAGR_3Y": ("Score_3Y_Return", True), "Sharpe_Ratio": ("Score_Sharpe", True),
+          "Alpha_annualized": ("Score_Alpha", True), "expense_ratio_pct": ("Score_ExpenseInv", False),
+          "Max_Drawdown": ("Score_MaxDDInv", True)}
 # Weights of the five percentile scores in the composite scorecard.
 SCORE_WEIGHTS = {
     "Score_3Y_Return": 0.30,
@@ -116,9 +123,14 @@ def approx_return_quantiles(nav_history: DataFrame, accuracy: int = 10000) -> Da
 
 # --- windows and growth -----------------------------------------------------------------------------------------
 
+def priced_dates(nav_history: DataFrame) -> DataFrame:
+    """The dates of all valid prices, repeats included; finding the panel's dates needs no price to be shuffled."""
+    return nav_history.where(valid_positive("nav")).select("date")
+
+
 def nav_trailing_window(nav_history: DataFrame, years: tuple[int, ...] = HORIZONS) -> DataFrame:
     """``years, end_date, target_start, start_date`` of the trailing windows over the whole valid NAV panel."""
-    return trailing_window(valid_nav(nav_history), years)
+    return trailing_window(priced_dates(nav_history), years)
 
 
 def cagr_values(valid: DataFrame, years: tuple[int, ...] = HORIZONS, key: str = "amfi_code", value: str = "nav",
@@ -142,7 +154,7 @@ def cagr_values(valid: DataFrame, years: tuple[int, ...] = HORIZONS, key: str =
 
 def cagr_table(nav_history: DataFrame, fund_master: DataFrame, years: tuple[int, ...] = HORIZONS) -> DataFrame:
     """``amfi_code, scheme_name, category, CAGR_1Y, CAGR_3Y, CAGR_5Y`` for master funds with a valid NAV."""
-    values = cagr_values(valid_nav(nav_history), years)
+    values = cagr_values(valid_nav(nav_history), years, panel=priced_dates(nav_history))
     master = fund_master.select("amfi_code", "scheme_name", "category")
     return master.join(values, "amfi_code").select("amfi_code", "scheme_name", "category",
                                                    *[f"CAGR_{y}Y" for y in years])
@@ -213,11 +225,11 @@ def sharpe_sortino(returns: DataFrame, rf: float = RISK_FREE_RATE, periods: int
         F.avg(r - F.lit(rf / periods)).alias("_excess"),
         F.stddev_samp(r).alias("_sd"),
         F.stddev_samp(F.when(r < 0, r)).alias("_down"),
-        F.count_if(r < 0).alias("_n_down"),
+        F.count_if(r < 0).alias("_n_down"), F.count(r).alias("n_returns"),
     )
     root = math.sqrt(periods)
     return agg.select(
-        "amfi_code",
+        "amfi_code", "n_returns",
         F.when(F.col("_sd") > 0, F.col("_excess") / F.col("_sd") * root).alias("Sharpe_Ratio"),
         F.when((F.col("_n_down") >= 2) & (F.col("_down") > 0), F.col("_excess") / F.col("_down") * root)
         .alias("Sortino_Ratio"),
@@ -228,8 +240,12 @@ def sharpe_ranking(nav_history: DataFrame, fund_master: DataFrame, rf: float = R
                    periods: int = PERIODS_PER_YEAR) -> DataFrame:
     """Sharpe and Sortino per master fund with returns, with ``Sharpe_Rank`` (1 = highest, ties share)."""
     ratios = sharpe_sortino(fund_daily_returns(nav_history), rf, periods)
-    joined = fund_master.select("amfi_code", "scheme_name", "category").join(ratios, "amfi_code")
-    return with_rank(joined, "Sharpe_Ratio", "Sharpe_Rank").select(
+    return ranked_ratios(fund_master.select("amfi_code", "scheme_name", "category").join(ratios, "amfi_code"))
+
+
+def ranked_ratios(ratios: DataFrame) -> DataFrame:
+    """The Sharpe and Sortino report of funds with their ratios, the highest Sharpe ratio first."""
+    return with_rank(ratios, "Sharpe_Ratio", "Sharpe_Rank").select(
         "amfi_code", "scheme_name", "category", "Sharpe_Ratio", "Sortino_Ratio", "Sharpe_Rank")
 
 
@@ -271,10 +287,14 @@ def alpha_beta(nav_history: DataFrame, index_levels: DataFrame, fund_master: Dat
     funds = fund_index(fund_master, benchmark_map)
     pairs = paired_returns(fund_daily_returns(nav_history), index_daily_returns(index_levels), funds)
     fits = regression_fits(pairs, periods)
-    joined = (funds.join(fits, "amfi_code", "left")
-              .withColumn("n_obs", F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint"))
-              .withColumnRenamed("index_name", "benchmark_series_used"))
-    return with_rank(joined, "Alpha_annualized", "Alpha_Rank").select(
+    return ranked_fits(funds.join(fits, "amfi_code", "left")
+                       .withColumn("n_obs", F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint")))
+
+
+def ranked_fits(fits: DataFrame) -> DataFrame:
+    """The alpha-beta report of funds with their index and regression: ranked by alpha."""
+    named = fits.withColumnRenamed("index_name", "benchmark_series_used")
+    return with_rank(named, "Alpha_annualized", "Alpha_Rank").select(
         "amfi_code", "scheme_name", "benchmark", "benchmark_series_used", "Alpha_annualized", "Beta", "R_squared",
         "p_value", "n_obs", "Alpha_Rank")
 
@@ -298,8 +318,12 @@ def drawdown_extremes(valid: DataFrame) -> DataFrame:
 def max_drawdown(nav_history: DataFrame, fund_master: DataFrame) -> DataFrame:
     """Largest peak-to-trough fall per master fund, ranked with the mildest first."""
     ext = drawdown_extremes(valid_nav(nav_history))
-    joined = fund_master.select("amfi_code", "scheme_name").join(ext, "amfi_code")
-    return with_rank(joined, "Max_Drawdown", "MaxDD_Rank").select(
+    return ranked_drawdowns(fund_master.select("amfi_code", "scheme_name").join(ext, "amfi_code"))
+
+
+def ranked_drawdowns(extremes: DataFrame) -> DataFrame:
+    """The drawdown report of funds with their largest fall, the mildest first."""
+    return with_rank(extremes, "Max_Drawdown", "MaxDD_Rank").select(
         "amfi_code", "scheme_name", "Max_Drawdown", "Peak_Date", "Trough_Date", "Drawdown_Days", "MaxDD_Rank")
 
 
@@ -311,41 +335,56 @@ def percentile_scores(fund_master: DataFrame, metric: str = "expense_ratio_pct",
     return with_percentile_score(base, "value", "score", ascending).select("amfi_code", "value", "score")
 
 
-def scorecard_inputs(nav_history: DataFrame, index_levels: DataFrame, fund_master: DataFrame,
-                     benchmark_map: DataFrame) -> DataFrame:
-    """One row per master fund with the five scorecard metrics (NULL when absent)."""
-    valid = valid_nav(nav_history)
-    returns = daily_returns(valid, "amfi_code", "nav")
-    funds = fund_index(fund_master, benchmark_map)
-    cagr = cagr_values(valid, (3,))
-    sharpe = sharpe_sortino(returns).select("amfi_code", "Sharpe_Ratio")
-    fits = regression_fits(paired_returns(returns, index_daily_returns(index_levels), funds))
-    dd = drawdown_extremes(valid).select("amfi_code", "Max_Drawdown")
-    base = fund_master.select("amfi_code", "scheme_name", "category", "expense_ratio_pct")
-    joined = (base.join(cagr, "amfi_code", "left").join(sharpe, "amfi_code", "left")
-              .join(fits.select("amfi_code", "Alpha_annualized"), "amfi_code", "left")
-              .join(dd, "amfi_code", "left"))
-    ensure_checkpoint_dir(joined.sparkSession)
-    return joined.checkpoint(eager=True)
+def daily_panel(nav_history: DataFrame, index_levels: DataFrame, funds: DataFrame) -> DataFrame:
+    """Every valid price with its ``daily_return``, drawdown and the ``index_return`` of its fund's own index, stored.
 
+    ``funds`` maps ``amfi_code`` to ``index_name``. All series work is done here in one shuffle by fund; metrics are plain
+    aggregates of the stored rows.
+    """
+    ensure_checkpoint_dir(nav_history.sparkSession)
+    series = with_returns(with_drawdown(valid_nav(nav_history), "amfi_code", "nav"), "amfi_code", "nav")
+    indices = index_daily_returns(index_levels).withColumnRenamed("daily_return", "index_return")
+    return (series.join(funds.select("amfi_code", "index_name"), "amfi_code", "left")
+            .join(F.broadcast(indices), ["index_name", "date"], "left").checkpoint())
 
-def fund_scorecard(nav_history: DataFrame, index_levels: DataFrame, fund_master: DataFrame,
-                   benchmark_map: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """Weighted blend of five percentile scores per master fund, with ``Overall_Rank`` (1 = best)."""
+
+def fund_metrics(nav_history: DataFrame, index_levels: DataFrame, fund_master: DataFrame, benchmark_map: DataFrame,
+                 years: int = 3) -> DataFrame:
+    """One stored row per master fund with every metric that the scorecard and the performance reports need.
+
+    Growth over 1, 3 and 5 years, Sharpe and Sortino ratio, the regression on the fund's own index, the largest drawdown and
+    the tracking error over the trailing ``years``; a metric is NULL where the fund has none.
+    """
+    funds = fund_index(fund_master, benchmark_map)
+    panel = daily_panel(nav_history, index_levels, funds)
+    pairs = panel.where("index_return is not null and daily_return is not null").withColumnRenamed("daily_return", "fund_return")
+    worst = panel.groupBy("amfi_code").agg(F.min(F.struct("drawdown", "date", "peak_date")).alias("_w")).select(
+        "amfi_code", F.col("_w.drawdown").alias("Max_Drawdown"), F.col("_w.peak_date").alias("Peak_Date"),
+        F.col("_w.date").alias("Trough_Date"), F.datediff("_w.date", "_w.peak_date").alias("Drawdown_Days"))
+    bounds = window_bounds(trailing_window(panel, (years,)), years)
+    out = funds.join(fund_master.select("amfi_code", "expense_ratio_pct"), "amfi_code")
+    for part in (cagr_values(panel), sharpe_sortino(panel.where("daily_return is not null")), regression_fits(pairs), worst,
+                 tracking_errors(in_window(pairs, bounds), years)):
+        out = out.join(part, "amfi_code", "left")
+    return out.withColumn("n_obs", F.coalesce("n_obs", F.lit(0)).cast("bigint")).checkpoint()
+
+
+def scored(metrics: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """The scorecard of :func:`fund_metrics`: five percentile scores, their weighted blend and ``Overall_Rank`` (1 = best)."""
     weights = weights or SCORE_WEIGHTS
-    df = scorecard_inputs(nav_history, index_levels, fund_master, benchmark_map)
-    df = with_percentile_score(df, "CAGR_3Y", "Score_3Y_Return", ascending=True)
-    df = with_percentile_score(df, "Sharpe_Ratio", "Score_Sharpe", ascending=True)
-    df = with_percentile_score(df, "Alpha_annualized", "Score_Alpha", ascending=True)
-    df = with_percentile_score(df, "expense_ratio_pct", "Score_ExpenseInv", ascending=False)
-    df = with_percentile_score(df, "Max_Drawdown", "Score_MaxDDInv", ascending=True)
+    df = with_percentile_scores(metrics, ["amfi_code"], SCORED)
     blend = sum(F.col(name) * F.lit(w) for name, w in weights.items())
-    df = df.withColumn("Fund_Scorecard", F.round(blend, 10))
-    df = with_rank(df, "Fund_Scorecard", "Overall_Rank")
+    df = with_rank(df.withColumn("Fund_Scorecard", F.round(blend, 10)), "Fund_Scorecard", "Overall_Rank")
     return df.select("amfi_code", "scheme_name", "category", "CAGR_3Y", "Sharpe_Ratio", "Alpha_annualized",
                      "expense_ratio_pct", "Max_Drawdown", *weights.keys(), "Fund_Scorecard", "Overall_Rank")
 
 
+def fund_scorecard(nav_history: DataFrame, index_levels: DataFrame, fund_master: DataFrame,
+                   benchmark_map: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """Weighted blend of five percentile scores per master fund, with ``Overall_Rank`` (1 = best)."""
+    return scored(fund_metrics(nav_history, index_levels, fund_master, benchmark_map), weights)
+
+
 def top_scored_funds(scorecard: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` scorecard rows by ``Overall_Rank`` (NULL last), ties by smaller code."""
     return (scorecard.orderBy(F.col("Overall_Rank").asc_nulls_last(), F.col("amfi_code").asc()).limit(k)
@@ -382,11 +421,15 @@ def tracking_error(nav_history: DataFrame, index_levels: DataFrame, fund_master:
     funds = fund_index(fund_master, benchmark_map).join(F.broadcast(chosen), "amfi_code", "left_semi")
     returns = daily_returns(valid, "amfi_code", "nav").join(F.broadcast(chosen), "amfi_code", "left_semi")
     pairs = in_window(paired_returns(returns, index_daily_returns(index_levels), funds), bounds)
+    return (funds.join(tracking_errors(pairs, years, periods), "amfi_code", "left")
+            .select("amfi_code", "scheme_name", "benchmark", F.col(f"Tracking_Error_{years}Y").alias("Tracking_Error_3Y")))
+
+
+def tracking_errors(pairs: DataFrame, years: int, periods: int = PERIODS_PER_YEAR) -> DataFrame:
+    """Per fund: the annualised sample std of fund return − index return over all its ``pairs``; two or more are needed."""
     te = pairs.groupBy("amfi_code").agg(F.stddev_samp(F.col("fund_return") - F.col("index_return")).alias("_sd"),
                                         F.count(F.lit(1)).alias("_n"))
-    return (funds.join(te, "amfi_code", "left")
-            .select("amfi_code", "scheme_name", "benchmark",
-                    F.when(F.col("_n") >= 2, F.col("_sd") * math.sqrt(periods)).alias("Tracking_Error_3Y")))
+    return te.select("amfi_code", F.when(F.col("_n") >= 2, F.col("_sd") * math.sqrt(periods)).alias(f"Tracking_Error_{years}Y"))
 
 
 def latest_factsheet(scheme_performance: DataFrame) -> DataFrame:
@@ -616,7 +659,7 @@ def category_performance_summary(nav_history: DataFrame, index_levels: DataFrame
                                  benchmark_map: DataFrame) -> DataFrame:
     """Per fund category (NULL is a group): funds, funds with a 3-year CAGR, and the mean, smallest and largest
     3-year CAGR, Sharpe ratio and maximum drawdown of its funds; a peer-group view of the scorecard inputs."""
-    base = scorecard_inputs(nav_history, index_levels, fund_master, benchmark_map)
+    base = fund_metrics(nav_history, index_levels, fund_master, benchmark_map)
     return base.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_funds"), F.count("CAGR_3Y").alias("n_with_cagr_3y"),
         F.avg("CAGR_3Y").alias("avg_cagr_3y"), F.min("CAGR_3Y").alias("min_cagr_3y"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, warehouse
+from fundspark.plans import cleaning, holdings, investors, navfeed, performance, quality, reports, scorehistory, warehouse
 from fundspark.plans.refresh import write_scorecard_reports
 from fundspark.plans.warehouse_load import load_warehouse
 from fundspark.session import ensure_checkpoint_dir, work_dir
@@ -304,16 +304,23 @@ def percentile_scores(spark: SparkSession, folder: str) -> DataFrame:
     return performance.percentile_scores(_t(spark, folder).fund_master)
 
 
+def _metrics(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return performance.fund_metrics(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map)
+
+
 def fund_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the scorecard, alpha-beta and tracking-error reports to a new folder and returns the scorecard."""
+    return write_scorecard_reports(_metrics(spark, folder), work_dir(spark, "scorecard"))
+
+
+def fund_score_history(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return write_scorecard_reports(t.nav_history, t, work_dir(spark, "scorecard"))
+    return scorehistory.fund_score_history(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map)
 
 
 def top_scored_funds(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return performance.top_scored_funds(performance.fund_scorecard(t.nav_history, t.index_levels, t.fund_master,
-                                                                   t.benchmark_map))
+    return performance.top_scored_funds(performance.scored(_metrics(spark, folder)))
 
 
 def rebased_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,9 +329,9 @@ def rebased_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracking_error(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return performance.tracking_error(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map,
-                                      top_scored_funds(spark, folder))
+    metrics = _metrics(spark, folder)
+    top = performance.top_scored_funds(performance.scored(metrics)).select("amfi_code")
+    return metrics.join(top, "amfi_code", "left_semi").select("amfi_code", "scheme_name", "benchmark", "Tracking_Error_3Y")
 
 
 def reported_vs_computed_metrics(spark: SparkSession, folder: str) -> DataFrame:

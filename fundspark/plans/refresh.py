@@ -11,18 +11,17 @@ from fundspark.sources.sinks import write_report
 from fundspark.sources.tables import Tables
 
 
-def write_scorecard_reports(prices: DataFrame, t: Tables, out_dir: str, top_k: int = 5) -> DataFrame:
+def write_scorecard_reports(metrics: DataFrame, out_dir: str, top_k: int = 5) -> DataFrame:
     """Write the scorecard, the alpha-beta report and the tracking error of the ``top_k`` best funds under ``out_dir``.
 
-    Returns the scorecard, computed once.
+    ``metrics`` is the stored table of :func:`performance.fund_metrics`. Returns the scorecard, computed once.
     """
-    card = performance.fund_scorecard(prices, t.index_levels, t.fund_master, t.benchmark_map).checkpoint(eager=True)
+    card = performance.scored(metrics).checkpoint(eager=True)
     write_report(card, f"{out_dir}/fund_scorecard", order=["Overall_Rank", "amfi_code"])
-    fits = performance.alpha_beta(prices, t.index_levels, t.fund_master, t.benchmark_map)
-    write_report(fits, f"{out_dir}/alpha_beta", order=["Alpha_Rank", "amfi_code"])
-    errors = performance.tracking_error(prices, t.index_levels, t.fund_master, t.benchmark_map,
-                                        performance.top_scored_funds(card, top_k))
-    write_report(errors, f"{out_dir}/tracking_error_top{top_k}", order=["amfi_code"])
+    write_report(performance.ranked_fits(metrics), f"{out_dir}/alpha_beta", order=["Alpha_Rank", "amfi_code"])
+    errors = metrics.join(performance.top_scored_funds(card, top_k).select("amfi_code"), "amfi_code", "left_semi")
+    write_report(errors.select("amfi_code", "scheme_name", "benchmark", "Tracking_Error_3Y"),
+                 f"{out_dir}/tracking_error_top{top_k}", order=["amfi_code"])
     return card
 
 
@@ -42,11 +41,12 @@ def fund_analytics_refresh(spark: SparkSession, folder: str, out_dir: str, top_k
     prices = valid_nav(merged.select("amfi_code", "date", "nav")).checkpoint(eager=True)
     quality.require_equal_keys(t.fund_master, prices)
     warehouse.write_fact_nav(prices, base)
-    card = write_scorecard_reports(prices, t, f"{base}/reports", top_k)
-    write_report(performance.cagr_table(prices, t.fund_master), f"{base}/reports/cagr_comparison",
-                 order=[F.col("CAGR_3Y").desc_nulls_last(), "amfi_code"])
-    write_report(performance.sharpe_ranking(prices, t.fund_master), f"{base}/reports/sharpe_sortino_ranking",
+    metrics = performance.fund_metrics(prices, t.index_levels, t.fund_master, t.benchmark_map)
+    card = write_scorecard_reports(metrics, f"{base}/reports", top_k)
+    priced = metrics.where("Max_Drawdown is not null")
+    write_report(priced.select("amfi_code", "scheme_name", "category", "CAGR_1Y", "CAGR_3Y", "CAGR_5Y"),
+                 f"{base}/reports/cagr_comparison", order=[F.col("CAGR_3Y").desc_nulls_last(), "amfi_code"])
+    write_report(performance.ranked_ratios(metrics.where("n_returns > 0")), f"{base}/reports/sharpe_sortino_ranking",
                  order=["Sharpe_Rank", "amfi_code"])
-    write_report(performance.max_drawdown(prices, t.fund_master), f"{base}/reports/max_drawdown",
-                 order=["MaxDD_Rank", "amfi_code"])
+    write_report(performance.ranked_drawdowns(priced), f"{base}/reports/max_drawdown", order=["MaxDD_Rank", "amfi_code"])
     return card

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fundspark.plans import investors, navfeed, queries, reports, warehouse
+from fundspark.plans import investors, navfeed, performance, queries, reports, warehouse
 from fundspark.schemas import NAV_HISTORY, NAV_PAYLOADS
 from fundspark.plans.refresh import write_scorecard_reports
 from fundspark.sources.payloads import nav_payload_flatten, payload_status
@@ -115,7 +115,8 @@ def test_stored_payload_records_equal_the_flattened_ones(spark):
 def test_scorecard_writes_its_reports(spark):
     out = tempfile.mkdtemp(prefix="fundspark-reports-")
     t = Tables(spark, data_dir("sf0.001"))
-    card = write_scorecard_reports(t.nav_history, t, out, top_k=3)
+    metrics = performance.fund_metrics(t.nav_history, t.index_levels, t.fund_master, t.benchmark_map)
+    card = write_scorecard_reports(metrics, out, top_k=3)
     assert card.count() == t.fund_master.count()
     rows = {name: spark.read.option("header", True).csv(f"{out}/{name}").count()
             for name in ("fund_scorecard", "alpha_beta", "tracking_error_top3")}
