@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions import capitalize_first, plain_decimal, strip, whole_number
 from fundspark.schemas import CLEAN_TRANSACTIONS, RAW_TRANSACTION_COLUMNS
+from fundspark.session import ensure_checkpoint_dir
 
 # Canonical transaction types, keyed by their lower-case spelling.
 TRANSACTION_TYPES = {"sip": "SIP", "lumpsum": "Lumpsum", "redemption": "Redemption"}
@@ -119,7 +120,11 @@ def clean_lines(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def cleaning_log(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Audit log ``(step, metric, value)`` of :func:`clean_transactions`; each count is taken on the rows reaching
     its step, so ``final_rows`` plus every drop count equals ``rows_loaded``."""
-    tagged = tag_transactions(raw, as_of)
+    return log_of(tag_transactions(raw, as_of))
+
+
+def log_of(tagged: DataFrame) -> DataFrame:
+    """The audit log of the rows that :func:`tag_transactions` returns."""
     passed_5_6 = F.col("_drop_step").isNull() | (F.col("_drop_step") == STEP_FUND_CODE)
     future = passed_5_6 & F.col("date_anomaly_flag")
     known = F.col("transaction_type").isin(*TRANSACTION_TYPES.values())
@@ -169,10 +174,13 @@ def write_cleaned(raw: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF) -> d
     """Write the cleaned rows (ordered by fund, then date) and the cleaning log, replacing earlier output."""
     cleaned_path = f"{out_dir.rstrip('/')}/investor_transactions_clean"
     log_path = f"{out_dir.rstrip('/')}/investor_transactions_cleaning_log"
-    (clean_transactions(raw, as_of).repartitionByRange("amfi_code", "transaction_date")
+    ensure_checkpoint_dir(raw.sparkSession)
+    # Stored without the raw text: the range sample, the ordered write and the log then read parsed rows.
+    tagged = tag_transactions(raw, as_of).drop("_raw", "_ts").checkpoint()
+    (tagged.where(F.col("_drop_step").isNull()).select(*CLEAN_COLUMNS).repartitionByRange("amfi_code", "transaction_date")
      .sortWithinPartitions("amfi_code", "transaction_date")
      .write.mode("overwrite").parquet(cleaned_path))
-    cleaning_log(raw, as_of).coalesce(1).write.mode("overwrite").option("header", True).csv(log_path)
+    log_of(tagged).coalesce(1).write.mode("overwrite").option("header", True).csv(log_path)
     return {"cleaned": cleaned_path, "log": log_path}
 
 

@@ -26,11 +26,18 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_transactions(_t(spark, folder).investor_transactions)
 
 
-def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned transactions written once to the checkpoint folder, for jobs that read them in several passes or
-    branches (a ranking or numbering pass and the final join, lookups joined back to the rows, model fitting)."""
+def cleaned_once(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The cleaned transactions, or only some of their ``columns``, written once to the checkpoint folder.
+
+    For jobs that read them in several passes or branches (a ranking or numbering pass and the final join, lookups joined
+    back to the rows, model fitting)."""
     ensure_checkpoint_dir(spark)
-    return cleaned(spark, folder).checkpoint(eager=True)
+    rows = cleaned(spark, folder)
+    return (rows.select(*columns) if columns else rows).checkpoint(eager=True)
+
+
+#: What pricing an investor's transactions needs of them.
+FLOWS = ("investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr", "date_anomaly_flag")
 
 
 # --- cleaning and loading ---------------------------------------------------------------------------------------
@@ -167,11 +174,11 @@ def busy_payment_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_within_state(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rank_within_state(cleaned_once(spark, folder))
+    return reports.rank_within_state(cleaned_once(spark, folder, "investor_id", "state", "amount_inr"))
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_total(cleaned_once(spark, folder))
+    return reports.running_total(cleaned_once(spark, folder, "transaction_date", "amount_inr"))
 
 
 def type_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +194,7 @@ def top_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_investors_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_investors_by_city(cleaned_once(spark, folder))
+    return reports.approx_distinct_investors_by_city(cleaned(spark, folder))
 
 
 # --- investor analytics -----------------------------------------------------------------------------------------
@@ -201,7 +208,7 @@ def category_flows_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sip_book_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.sip_book_monthly(cleaned_once(spark, folder))
+    return investors.sip_book_monthly(cleaned_once(spark, folder, "investor_id", "transaction_date", "transaction_type", "amount_inr"))
 
 
 def investor_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,15 +216,15 @@ def investor_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_folio_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.monthly_folio_counts(cleaned_once(spark, folder))
+    return investors.monthly_folio_counts(cleaned_once(spark, folder, "investor_id", "amfi_code", "transaction_date"))
 
 
 def investor_fund_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.investor_fund_positions(cleaned_once(spark, folder), _t(spark, folder).nav_history)
+    return investors.investor_fund_positions(cleaned_once(spark, folder, *FLOWS), _t(spark, folder).nav_history)
 
 
 def investor_xirr(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.investor_xirr(cleaned_once(spark, folder), _t(spark, folder).nav_history)
+    return investors.investor_xirr(cleaned_once(spark, folder, *FLOWS), _t(spark, folder).nav_history)
 
 
 def investor_sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +233,7 @@ def investor_sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def investor_realised_gains(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.investor_realised_gains(cleaned_once(spark, folder), _t(spark, folder).nav_history)
+    return investors.investor_realised_gains(cleaned_once(spark, folder, *FLOWS), _t(spark, folder).nav_history)
 
 
 def fund_sip_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +241,7 @@ def fund_sip_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sip_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return investors.sip_cohort_retention(cleaned_once(spark, folder))
+    return investors.sip_cohort_retention(cleaned_once(spark, folder, "investor_id", "transaction_date", "transaction_type"))
 
 
 # --- returns and risk -------------------------------------------------------------------------------------------
@@ -497,9 +504,10 @@ def nav_payload_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
 # --- models and the daily refresh -------------------------------------------------------------------------------
 
 def redemption_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from fundspark.plans.propensity import PROFILE
     from fundspark.plans.propensity import redemption_propensity as model
 
-    return model(cleaned_once(spark, folder))
+    return model(cleaned_once(spark, folder, *FLOWS, *PROFILE, "annual_income_lakh"))
 
 
 def fund_analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
