@@ -39,26 +39,38 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def fair_share(sizes: np.ndarray, shards: int) -> float:
+    """What each of ``shards`` gets on average once groups larger than that have one of their own."""
+    while True:
+        share = sizes.sum() / shards
+        large = sizes > share
+        if not large.any():
+            return share
+        sizes, shards = sizes[~large], shards - int(large.sum())
+
+
 def cut_points(sizes: np.ndarray, shards: int) -> list[int]:
     """Positions where shards 1, 2, … begin, so that no shard exceeds the smallest feasible capacity.
 
-    Greedy filling would leave all slack to the last shard. Each cut is instead the one nearest to an equal share of
-    what is left, among those from which the remaining groups still fit.
+    Greedy filling would leave all slack to the last shard. Each cut is instead the one nearest to a fair share of what is
+    left, among those from which the remaining groups still fit. No shard stays empty while there are groups for all.
     """
     capacity = smallest_capacity(sizes, shards)
-    prefix = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    n = len(sizes)
+    places = np.flatnonzero(sizes)
+    groups, n = sizes[places], len(places)
+    prefix = np.concatenate([[0], np.cumsum(groups, dtype=np.int64)])
     reach = np.searchsorted(prefix, prefix + capacity, side="right") - 1
     needed = np.zeros(n + 1, dtype=np.int64)
     for i in range(n - 1, -1, -1):
-        needed[i] = 1 + needed[reach[i]] if reach[i] > i else shards + 1
+        needed[i] = 1 + needed[reach[i]]
     cuts, at = [], 0
     for left in range(shards - 1, 0, -1):
-        ends = np.arange(at, reach[at] + 1)
-        ends = ends[needed[ends] <= left]
-        share = prefix[at] + (prefix[n] - prefix[at]) / (left + 1)
-        at = int(ends[np.argmin(np.abs(prefix[ends] - share))])
-        cuts.append(at)
+        if at < n:
+            ends = np.arange(at + 1, max(at + 1, min(reach[at], n - left)) + 1)
+            ends = ends[needed[ends] <= left]
+            share = fair_share(groups[at:], left + 1)
+            at = int(ends[np.argmin(np.abs(prefix[ends] - prefix[at] - share))])
+        cuts.append(int(places[at]) if at < n else len(sizes))
     return cuts
 
 

@@ -71,6 +71,17 @@ def test_smallest_capacity_is_minimal():
         assert max(sizes[a:b].sum() for a, b in zip(cuts, cuts[1:])) == want
 
 
+def test_no_shard_is_empty_beside_a_huge_group():
+    rng = np.random.default_rng(4)
+    sizes = np.zeros(5000, dtype=np.int64)
+    sizes[rng.integers(0, 5000, 600)] = rng.integers(20, 120, 600)
+    sizes[2500] = 350_000
+    loads = sorted(int(part.sum()) for part in np.split(sizes, sharding.cut_points(sizes, 16)))
+    assert loads[-1] == 350_000 and loads[-2] < 1.2 * loads[0]
+    few = [int(part.sum()) for part in np.split(np.array([0, 5, 0, 7]), sharding.cut_points(np.array([0, 5, 0, 7]), 4))]
+    assert sum(x > 0 for x in few) == 2 and sum(few) == 12
+
+
 def test_mix_meets_targets(spark, docs):
     rows = mixing.mix_sources(docs, shards=4).collect()
     assert len(rows) == docs.count() and all(len(r["shards"]) <= 3 for r in rows)
