@@ -102,7 +102,7 @@ def return_distribution(nav_history: DataFrame) -> DataFrame:
                     F.stddev_samp("daily_return").alias("std"), F.min("daily_return").alias("min"),
                     F.max("daily_return").alias("max"))
     q = exact_quantiles(r, "daily_return", {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99})
-    return moments.select("n", "mean", "std", "min", *[q.select(c).scalar().alias(c) for c in q.columns], "max")
+    return moments.join(q, how="cross").select("n", "mean", "std", "min", *q.columns, "max")  # one row each
 
 
 def extreme_returns(nav_history: DataFrame, limit: float = 0.15) -> DataFrame:
