@@ -53,7 +53,8 @@ def cut_points(sizes: np.ndarray, shards: int) -> list[int]:
     """Positions where shards 1, 2, … begin, so that no shard exceeds the smallest feasible capacity.
 
     Greedy filling would leave all slack to the last shard. Each cut is instead the one nearest to a fair share of what is
-    left, among those from which the remaining groups still fit. No shard stays empty while there are groups for all.
+    left, among those from which the remaining groups still fit; the stretch before a group larger than that is divided evenly.
+    No shard stays empty while there are groups for all.
     """
     capacity = smallest_capacity(sizes, shards)
     places = np.flatnonzero(sizes)
@@ -69,6 +70,9 @@ def cut_points(sizes: np.ndarray, shards: int) -> list[int]:
             ends = np.arange(at + 1, max(at + 1, min(reach[at], n - left)) + 1)
             ends = ends[needed[ends] <= left]
             share = fair_share(groups[at:], left + 1)
+            larger = np.flatnonzero(groups[at:] > share)
+            stretch = prefix[at + max(1, larger[0]) if len(larger) else n] - prefix[at]
+            share = stretch / max(1, round(stretch / share))
             at = int(ends[np.argmin(np.abs(prefix[ends] - prefix[at] - share))])
         cuts.append(int(places[at]) if at < n else len(sizes))
     return cuts
