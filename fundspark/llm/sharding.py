@@ -44,7 +44,7 @@ def fair_share(sizes: np.ndarray, shards: int) -> float:
     while True:
         share = sizes.sum() / shards
         large = sizes > share
-        if not large.any():
+        if large.all() or not large.any():
             return share
         sizes, shards = sizes[~large], shards - int(large.sum())
 
