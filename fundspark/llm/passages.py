@@ -3,6 +3,8 @@
 A passage repeats when a window of consecutive words occurs in several documents. Counting every window exactly would
 shuffle the whole corpus many times over. So a first pass counts them in count-min sketches: one per task, merged by
 adding, never too low. A second pass sends only windows with an estimate of two or more, and groups those exactly.
+A merged sketch that fits into every task is broadcast. That of a larger corpus stays a table of counters, which grows
+with the text, and each document looks up its own.
 
 Neighbouring windows are told apart by the same few words most of the time. The sketches therefore count one short run
 of words for each window, its gist, which neighbours share. Windows to be grouped travel in stretches that begin where
@@ -12,16 +14,15 @@ the text itself says so: copies of a passage make equal stretches, and only diff
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.common import stored, with_package
-from fundspark.llm.hashing import BASE, span_hashes, window_hashes, word_hashes
+from fundspark.llm.hashing import BASE, mixed, span_hashes, window_hashes, word_hashes
 
 SLICE = 1 << 17
 PART = pa.schema([("row", pa.int32()), ("at", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())])
@@ -118,16 +119,42 @@ def repeated_counters(docs: DataFrame, words: int, bits: int, rows: int) -> list
     return found
 
 
-def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast) -> DataFrame:
+def wide_counter(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Each hash's counter in a single row of 2^``bits`` counters."""
+    return (mixed(hashes) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def with_repeated_counters(docs: DataFrame, words: int, bits: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``known``, the document's counters that reached two in a sketch kept as a table.
+
+    Only counters above zero take space, so one row of them can be wide enough to keep different gists apart. Spark
+    adds the counters of each task before it merges them by key.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                own = np.unique(wide_counter(gists(word_hashes(text.as_py()), words), bits))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc.as_py(), dtype=np.int64)),
+                                                  pa.array(own)], names=["doc_id", "counter"])
+
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    counted = stored(with_package(texts).mapInArrow(count, "doc_id long, counter long"), "counters")
+    repeated = counted.groupBy("counter").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("counter")
+    known = counted.join(repeated, "counter", "left_semi").groupBy("doc_id").agg(
+        F.collect_set("counter").alias("known"))
+    return texts.join(known, "doc_id", "left").select("doc_id", "text", "known")
+
+
+def _stretches(docs: DataFrame, words: int, repeats: Callable[[np.ndarray, pa.Scalar], np.ndarray]) -> DataFrame:
     """Stretches of windows with an estimated count of two or more: 96 bits of hash, document, first window, number of
-    windows and the hashes of all their windows (``high`` and ``low``)."""
-    def find(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    windows and the hashes of all their windows (``high`` and ``low``).
+
+    ``docs`` has ``doc_id``, ``text`` and ``known``; ``repeats`` tells from gists and ``known`` which reached two.
+    """
+    def find(hashes: np.ndarray, known: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
         gist = gists(hashes, words)
-        often = np.ones(len(gist) + 2, dtype=bool)
-        often[0] = often[-1] = False
-        for row, counters in enumerate(repeated.value):
-            byte, bit = counter(gist, row, bits)
-            often[1:-1] &= (counters[byte] & bit) > 0
+        often = np.zeros(len(gist) + 2, dtype=bool)
+        often[1:-1] = repeats(gist, known)
         cut = ~often[:-1]
         cut[1:-1] |= (gist[1:] != gist[:-1]) & (gist[1:] % np.uint64(8) == 0)
         edge = np.flatnonzero(cut | ~often[1:])
@@ -139,9 +166,9 @@ def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast) -> D
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 ids, found, high, low = [], [], [], []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
+                for doc, text, known in zip(part.column(0).to_pylist(), part.column(1), part.column(2)):
                     hashes = word_hashes(text.as_py())
-                    starts, ends = find(hashes)
+                    starts, ends = find(hashes, known)
                     if not len(starts):
                         continue
                     ids.append(np.full(len(starts), doc, dtype=np.int64))
@@ -161,7 +188,28 @@ def _stretches(docs: DataFrame, words: int, bits: int, repeated: Broadcast) -> D
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "more", "doc_id", "start", "count", "high", "low"])
 
     schema = "key long, more int, doc_id long, start int, count int, high array<long>, low array<int>"
-    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text", "known").mapInArrow(
+        rows, schema)
+
+
+def repeated_stretches(docs: DataFrame, words: int, most_bits: int, rows: int) -> DataFrame:
+    """The stretches of ``docs`` whose windows a sketch of the whole corpus estimates to occur in two documents."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(16, size.bit_length() - 2)
+    if bits > most_bits:
+        width = min(63, bits + 6)
+        return _stretches(with_repeated_counters(docs, words, width), words, lambda gist, known: np.isin(
+            wide_counter(gist, width), known.values.to_numpy() if known.is_valid else []))
+    merged = docs.sparkSession.sparkContext.broadcast(repeated_counters(docs, words, bits, rows))
+
+    def repeats(gist: np.ndarray, known: pa.Scalar) -> np.ndarray:
+        often = np.ones(len(gist), dtype=bool)
+        for row, counters in enumerate(merged.value):
+            byte, bit = counter(gist, row, bits)
+            often &= (counters[byte] & bit) > 0
+        return often
+
+    return _stretches(docs.select("doc_id", "text", F.lit(None).cast("array<long>").alias("known")), words, repeats)
 
 
 def half(hashes: np.ndarray) -> np.ndarray:
@@ -176,24 +224,21 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, most_bits: int =
     space. All windows are judged on the input. Null, empty and short texts lose nothing, nor do rows without a
     ``doc_id``; rows with the same ``doc_id`` must have the same text and are treated alike.
 
-    The sketch has about a counter for every four bytes of text in each of its ``rows``, up to 2^``most_bits``, which
-    is 32 MB a row and task at the default. When the corpus outgrows it, more windows go to the exact pass, but none
-    is lost.
+    The sketch has about a counter for every four bytes of text in each of its ``rows``. Up to 2^``most_bits`` counters,
+    32 MB a row and task at the default, it is broadcast; a larger one is a table that Spark joins.
     """
-    spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(most_bits, max(16, size.bit_length() - 2))
-    repeated = spark.sparkContext.broadcast(repeated_counters(docs, words, bits, rows))
-    places = stored(_stretches(docs, words, bits, repeated), "places")
+    places = stored(repeated_stretches(docs, words, most_bits, rows), "places")
     different = stored(places.groupBy("key", "more").agg(
-        F.min("doc_id").alias("first"), F.first(F.struct("high", "low")).alias("windows")), "stretches")
-    windows = different.select("key", "more", "first", F.posexplode(F.arrays_zip("windows.high", "windows.low")).alias(
-        "at", "window")).select("key", "more", "first", "at", "window.high", "window.low")
+        F.min(F.struct("doc_id", "start")).alias("owner"), F.first(F.struct("high", "low")).alias("windows"))
+        .select("key", "more", F.col("owner.doc_id").alias("first"), F.col("owner.start").alias("begin"), "windows"),
+        "stretches")
+    windows = different.select("first", "begin", F.posexplode(F.arrays_zip("windows.high", "windows.low")).alias(
+        "at", "window")).select("first", "begin", "at", "window.high", "window.low")
     earliest = (windows.groupBy("high", "low").agg(F.min("first").alias("before"), F.max("first").alias("last"))
                 .where("before < last").drop("last"))
-    inside = (windows.join(earliest, ["high", "low"]).where("before < first").groupBy("key", "more")
+    inside = (windows.join(earliest, ["high", "low"]).where("before < first").groupBy("first", "begin")
               .agg(F.collect_list("at").alias("inside")))
-    owners = different.select("key", "more", "first").join(inside, ["key", "more"], "left")
+    owners = different.select("key", "more", "first", "begin").join(inside, ["first", "begin"], "left").drop("begin")
     gone = F.when(F.col("first") < F.col("doc_id"), F.sequence(F.lit(0), F.col("count") - 1)).otherwise(F.col("inside"))
     covered = stored(places.join(owners, ["key", "more"])
                      .select("doc_id", F.transform(gone, lambda i: i + F.col("start")).alias("starts"))

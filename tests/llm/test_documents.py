@@ -156,9 +156,10 @@ def test_suffix_order_is_sorted():
     assert keys == sorted(keys) and sorted(order) == wanted.tolist()
 
 
-def test_passages_by_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("most_bits", [28, 0])
+def test_passages_by_brute_force(spark, docs, texts, most_bits):
     first: dict[tuple, int] = {}
-    got = {r["doc_id"]: r for r in passages.remove_repeated_passages(docs).collect()}
+    got = {r["doc_id"]: r for r in passages.remove_repeated_passages(docs, most_bits=most_bits).collect()}
     for i, text in sorted(texts.items()):
         own = (text or "").encode().split()
         gone = [False] * len(own)
@@ -167,7 +168,16 @@ def test_passages_by_brute_force(spark, docs, texts):
                 gone[k:k + 13] = [True] * 13
         assert got[i]["kept_text"] == b" ".join(w for w, g in zip(own, gone) if not g).decode()
         assert (got[i]["n_words"], got[i]["n_removed"]) == (len(own), sum(gone))
-    assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
+    assert passages.remove_repeated_passages(docs.limit(0), most_bits=most_bits).count() == 0
+
+
+def test_few_single_windows_reach_the_exact_pass_beyond_the_broadcast_sketch(spark):
+    rng = np.random.default_rng(8)
+    passage = words(rng, 60)
+    rows = [(i, f"{words(rng, 2000, 10**6)} {passage}") for i in range(300)]
+    found = passages.repeated_stretches(spark.createDataFrame(rows, "doc_id long, text string"), 13, 10, 2)
+    single = found.agg(F.sum("count")).first()[0] - 300 * 48
+    assert 0 <= single < 0.05 * 300 * 2000
 
 
 def test_near_duplicates(spark, docs, texts):
