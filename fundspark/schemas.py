@@ -82,5 +82,9 @@ FACT_PERFORMANCE = _schema(
     ("return_5y", D), ("expense_ratio", D), ("is_anomaly", I),
 )
 FACT_AUM = _schema(("aum_id", L), ("amfi_code", L), ("year_month", S), ("aum_inr", DecimalType(20, 2)))
+DAILY_FLOWS = _schema(
+    ("amfi_code", L), ("transaction_date", DT), ("gross_inflow", MONEY_SUM), ("redemptions", MONEY_SUM),
+    ("txn_count", L), ("rule", S),
+)
 
 NAV_RECORD = ArrayType(_schema(("date", S), ("nav", S)))
