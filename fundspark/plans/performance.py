@@ -50,11 +50,6 @@ def map_benchmarks(fund_master: DataFrame, benchmark_map: DataFrame) -> DataFram
             .select("benchmark", "index_name", "is_proxy", "n_funds"))
 
 
-def unmapped_benchmarks(mapped: DataFrame) -> DataFrame:
-    """Benchmarks of :func:`map_benchmarks` with no index series."""
-    return mapped.where(F.col("index_name").isNull())
-
-
 def fund_index(fund_master: DataFrame, benchmark_map: DataFrame) -> DataFrame:
     """``amfi_code, scheme_name, category, benchmark, index_name`` per fund; ``index_name`` NULL when unmapped."""
     bm = benchmark_map.groupBy("benchmark").agg(F.min("index_name").alias("index_name"))

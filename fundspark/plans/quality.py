@@ -5,6 +5,8 @@ Each check is one aggregate (or one anti-join) per table; results are small tabl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +120,15 @@ def non_positive_count(df: DataFrame, col: str = "nav") -> DataFrame:
                   F.count_if(F.col(col).isNull()).alias("null_rows"))
 
 
+def missing_cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing cells of each table, per column and in total: ``table_name, column_name, missing``.
+
+    Each table is read once. NaN prices and levels pass for values in comparisons, so they count as missing here.
+    """
+    return reduce(DataFrame.unionByName, [null_counts(df).select(F.lit(name).alias("table_name"), "column_name", "missing")
+                                          for name, df in tables.items()])
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Missing cells per column (NaN counts as missing for doubles) and in total: ``column_name, missing``."""
     exprs = []
@@ -222,11 +233,6 @@ def orphan_fund_references(fund_master: DataFrame, nav_history: DataFrame, portf
     return out
 
 
-def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose non-NULL ``key`` is missing from the dimension."""
-    return fact.where(F.col(key).isNotNull()).join(dim.select(key).distinct(), key, "left_anti")
-
-
 def nav_calendar_gaps(nav_history: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per fund: trading days between its first and last valid NAV, those without a price, and prices on
     non-trading days. Trading days are weekdays that are not holidays.
@@ -352,13 +358,3 @@ SELECT amfi_code, first_date, last_date,
   (SELECT count(*) FROM t WHERE day BETWEEN first_date AND last_date) - priced AS missing_days, extra_days
 FROM f
 """
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Rows per value of ``col`` (NULL is a value), largest first."""
-    return df.groupBy(col).agg(_count().alias("count")).orderBy(F.col("count").desc(), F.col(col).asc_nulls_first())
-
-
-def preview(df: DataFrame, n: int = 5) -> list:
-    """The first ``n`` rows, for a look at a table's content."""
-    return df.limit(n).collect()

@@ -394,6 +394,13 @@ def raw_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.raw_table_profile(spark, folder)
 
 
+def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return quality.missing_cells({name: getattr(t, name) for name in (
+        "fund_master", "nav_history", "index_levels", "investor_transactions", "portfolio_holdings",
+        "scheme_performance", "aum_snapshots")})
+
+
 def nav_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return quality.key_coverage(t.fund_master, t.nav_history)

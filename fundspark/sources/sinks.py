@@ -1,10 +1,10 @@
-"""Report and table sinks."""
+"""Report sinks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType
 
 
 def rounded(df: DataFrame, scale: int = 4) -> DataFrame:
@@ -23,14 +23,3 @@ def write_report(df: DataFrame, path: str, scale: int | None = 4, order: list[st
         out = out.orderBy(*order)
     out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
     return path
-
-
-def write_table(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> str:
-    """Write a typed Parquet table; with ``schema`` the columns are first cast and ordered to it."""
-    out = df.to(schema) if schema is not None else df
-    writer = out.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path

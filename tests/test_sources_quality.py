@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
-from fundspark.plans import cleaning, navfeed, queries, reports
+from fundspark.plans import cleaning, navfeed, quality, queries, reports
 from fundspark.sources.payloads import payload_status
 from fundspark.sources.tables import Tables
 from tests.conftest import TABLES, data_dir
@@ -65,3 +65,12 @@ def test_nav_upsert_is_rerunnable(spark):
     expected = navfeed.nav_history_upsert(t.nav_history, t.nav_payloads)
     assert again.select(expected.columns).exceptAll(expected).count() == 0
     assert again.where(F.col("source") == "payload").count() > 0
+
+
+def test_missing_cells_count_nan_and_add_up(spark):
+    prices = spark.createDataFrame([(1, 10.0), (None, float("nan")), (3, None)], "amfi_code long, nav double")
+    names = spark.createDataFrame([], "name string")
+    got = {(r.table_name, r.column_name): r.missing
+           for r in quality.missing_cells({"prices": prices, "names": names}).collect()}
+    assert got == {("prices", "amfi_code"): 1, ("prices", "nav"): 2, ("prices", "_total"): 3,
+                   ("names", "name"): 0, ("names", "_total"): 0}
