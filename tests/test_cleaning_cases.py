@@ -106,3 +106,10 @@ def test_surrogate_ids_are_dense_and_ordered(spark):
     rows = with_row_ids(df, ["k", "v"], "rid").orderBy("rid").collect()
     assert [r.rid for r in rows] == list(range(1, 5001))
     assert [(r.k, r.v) for r in rows] == sorted((r.k, r.v) for r in rows)
+
+
+def test_only_named_columns_are_shuffled(spark):
+    rows = cleaning.clean_transactions(raw_txn(spark, [{"state": " A "}, {"state": "A"}, {"state": "A"}]), columns=["state"])
+    assert [r.state for r in rows.collect()] == ["A", "A"]
+    shuffled = rows._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
+    assert "state" in shuffled and "city" not in shuffled and "investor_id" not in shuffled
