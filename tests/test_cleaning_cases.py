@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from fundspark.plans import cleaning, quality, reports, warehouse
 from tests.helpers import raw_txn
@@ -113,3 +114,9 @@ def test_only_named_columns_are_shuffled(spark):
     assert [r.state for r in rows.collect()] == ["A", "A"]
     shuffled = rows._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
     assert "state" in shuffled and "city" not in shuffled and "investor_id" not in shuffled
+
+
+def test_the_jvm_compiles_the_code_that_parses_a_row(spark, capsys):
+    cleaning.parse_rows(raw_txn(spark, [{}])).drop("_raw").explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods stay interpreted
