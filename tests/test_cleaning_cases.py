@@ -116,6 +116,11 @@ def test_only_named_columns_are_shuffled(spark):
     assert "state" in shuffled and "city" not in shuffled and "investor_id" not in shuffled
 
 
+def test_cleaning_log_reads_the_transactions_once(spark):
+    log = cleaning.cleaning_log(raw_txn(spark, [{}, {"transaction_type": "Switch"}]))
+    assert log.inputFiles() and all("transaction-types" in f for f in log.inputFiles())
+
+
 def test_the_jvm_compiles_the_code_that_parses_a_row(spark, capsys):
     cleaning.parse_rows(raw_txn(spark, [{}])).drop("_raw").explain(mode="codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
