@@ -116,6 +116,13 @@ def test_only_named_columns_are_shuffled(spark):
     assert "state" in shuffled and "city" not in shuffled and "investor_id" not in shuffled
 
 
+def test_lines_are_not_counted_before_the_shuffle(spark, capsys):
+    cleaning.clean_transactions(raw_txn(spark, [{}])).explain()
+    plan = capsys.readouterr().out
+    below = plan[plan.rindex("Exchange"):]
+    assert "Aggregate" not in below
+
+
 def test_cleaning_log_reads_the_transactions_once(spark):
     log = cleaning.cleaning_log(raw_txn(spark, [{}, {"transaction_type": "Switch"}]))
     assert log.inputFiles() and all("transaction-types" in f for f in log.inputFiles())
