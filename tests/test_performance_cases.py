@@ -148,6 +148,15 @@ def test_scorecard_blend_and_tied_rank(spark):
     assert ranks == {1: 1, 2: 2, 3: 2, 4: 4}
 
 
+def test_rolling_one_year_return_handles_each_price_once(spark, capsys):
+    dates = [dt.date(2023, 2, 28), dt.date(2023, 3, 1), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    nav = spark.createDataFrame([(1, d, 10.0) for d in dates], "amfi_code bigint, date date, nav double")
+    rolling = perf.rolling_one_year_returns(nav)
+    assert {r.date: r.base_date for r in rolling.collect()} == {dates[2]: dates[0], dates[3]: dates[0], dates[4]: dates[1]}
+    rolling.explain()
+    assert "Union" not in capsys.readouterr().out
+
+
 def test_rolling_one_year_return_uses_latest_base_on_or_before(spark):
     rows = [(1, dt.date(2023, 1, 2), 100.0), (1, dt.date(2023, 1, 5), 105.0), (1, dt.date(2024, 1, 4), 110.0),
             (1, dt.date(2024, 1, 5), 126.0)]
