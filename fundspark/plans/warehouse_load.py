@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.llm.common import stored
 from fundspark.operators.ranking import with_row_ids
 from fundspark.plans import warehouse as w
 from fundspark.schemas import FACT_AUM, FACT_NAV, FACT_PERFORMANCE, FACT_TRANSACTIONS
@@ -20,6 +21,17 @@ def require_unique(rows: DataFrame, key: list[str], name: str) -> None:
         raise w.LoadCheckFailed(f"{name}: {', '.join(key)} not unique")
 
 
+def with_fund_rule(rows: DataFrame, funds: DataFrame) -> DataFrame:
+    """``rows`` with the ``rule`` that their fund must be in ``funds``, where they break it and no other.
+
+    The unknown funds are stored first, so their size is known: while they are few, Spark sends them to the rows instead of
+    shuffling all rows by fund.
+    """
+    unknown = stored(rows.select("amfi_code").distinct().join(funds, "amfi_code", "left_anti"), "unknown-funds")
+    return (rows.join(unknown.withColumn("orphan", F.lit("amfi_code IN dim_fund")), "amfi_code", "left")
+            .withColumn("rule", F.coalesce("rule", "orphan")).drop("orphan"))
+
+
 def load_warehouse(txn: DataFrame, fund_master: DataFrame, nav_history: DataFrame, holidays: DataFrame,
                    scheme_performance: DataFrame, aum_snapshots: DataFrame, out_dir: str) -> DataFrame:
     """Write the star schema under ``out_dir`` and return one row of counts and dates per stored table.
@@ -50,10 +62,7 @@ def load_warehouse(txn: DataFrame, fund_master: DataFrame, nav_history: DataFram
             rule_missing("amfi_code", "year_month", "aum_inr"), F.when(F.col("aum_inr") < 0, "aum_inr >= 0")), FACT_AUM)}
     checked = {}
     for name, (rows, rule, _) in offered.items():
-        unknown = (rows.select("amfi_code").distinct().join(funds, "amfi_code", "left_anti")
-                   .withColumn("orphan", F.lit("amfi_code IN dim_fund")))
-        checked[name] = (rows.withColumn("rule", rule).join(unknown, "amfi_code", "left")
-                         .withColumn("rule", F.coalesce("rule", "orphan")).drop("orphan"))
+        checked[name] = with_fund_rule(rows.withColumn("rule", rule), funds)
 
     dates = None
     for name in ("fact_transactions", "fact_nav", "fact_performance"):

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fundspark.plans import queries, warehouse
-from fundspark.plans.warehouse_load import load_warehouse
+from fundspark.plans.warehouse_load import load_warehouse, with_fund_rule
 from fundspark.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -31,3 +31,14 @@ def test_load_reconciles_and_reruns_alike(spark):
     assert stored.exceptAll(warehouse.fact_nav_forward_fill(t.nav_history)).isEmpty()
     dates = spark.read.parquet(f"{out}/dim_date")
     assert stored.join(dates, "date_key", "left_anti").isEmpty()
+
+
+def test_rows_are_not_shuffled_to_find_unknown_funds(spark, capsys):
+    rows = spark.createDataFrame([(1, None), (2, None), (2, "nav > 0")], "amfi_code long, rule string")
+    # Nothing is known of the size of rows that come from an RDD, so Spark expects the largest.
+    checked = with_fund_rule(spark.createDataFrame(rows.rdd, rows.schema), spark.createDataFrame([(1,)], "amfi_code long"))
+    found = sorted(((r.amfi_code, r.rule or "") for r in checked.collect()))
+    assert found == [(1, ""), (2, "amfi_code IN dim_fund"), (2, "nav > 0")]
+    checked.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
