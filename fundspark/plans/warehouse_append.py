@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fundspark.llm.common import stored as stored_once
 from fundspark.operators.ranking import with_row_ids
 from fundspark.plans import cleaning
 from fundspark.plans import warehouse as w
@@ -77,8 +78,8 @@ def differing(tables: StoredTables, kept: Kept, offered: DataFrame) -> DataFrame
     was = F.when(F.col("_values.rule").isNotNull(), "held").when(F.struct(*declared).eqNullSafe(F.col("_told")), "same")
     same_key = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in kept.key])
     changed = F.col("_values").isNull() | ~F.struct(*compared).eqNullSafe(F.col("_values"))
-    return offered.join(stored, same_key, "left").where(changed).select(
-        *kept.values, "period", "_id", F.when(F.col("_values").isNotNull(), was.otherwise("other")).alias("was")).checkpoint()
+    return stored_once(offered.join(stored, same_key, "left").where(changed).select(
+        *kept.values, "period", "_id", F.when(F.col("_values").isNotNull(), was.otherwise("other")).alias("was")), "changes")
 
 
 def store(tables: StoredTables, kept: Kept, changes: DataFrame) -> tuple[int, int]:
@@ -140,14 +141,16 @@ def append_delivery(transactions: DataFrame, fund_master: DataFrame, nav_history
     spark = fund_master.sparkSession
     ensure_checkpoint_dir(spark)
     tables = StoredTables(spark, folder)
-    lines = cleaning.clean_lines(transactions).checkpoint()
+    lines = stored_once(cleaning.clean_lines(transactions), "clean-lines")
 
     known = stored_rows(tables, FUNDS)
     funds = w.dim_fund_enriched(fund_master, nav_history, lines)
     require_unique(funds, ["amfi_code"], "dim_fund")
     gone = known.select("amfi_code").join(fund_master, "amfi_code", "left_anti")
     changes = {FUNDS: differing(tables, FUNDS, funds.join(gone, "amfi_code", "left_anti").withColumn("rule", F.lit(None).cast("string")))}
-    all_funds = known.select("amfi_code").union(funds.select("amfi_code")).distinct().withColumn("_known", F.lit(True))
+    # Stored, this list has a known size, so while it is short Spark sends it to the rows and never shuffles them by fund.
+    all_funds = stored_once(known.select("amfi_code").union(funds.select("amfi_code")).distinct()
+                            .withColumn("_known", F.lit(True)), "all-funds")
 
     held = {k: tables.read(k.name, k.schema).where(F.col("rule") == UNKNOWN_FUND) for k in (PERFORMANCE, AUM)}
     performance = w.performance_rows(scheme_performance).distinct()

@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundspark.plans import cleaning
 from fundspark.plans import warehouse_append as wa
@@ -99,3 +100,10 @@ def test_nothing_shows_before_all_tables_are_written(spark, both, monkeypatch):
     assert content(spark, out) == before
     wa.append_delivery(**both[1], folder=out)
     assert len(content(spark, out)["fact_aum"]) == 3
+
+
+def test_changes_of_a_delivery_are_kept_as_a_compressed_table(spark, tmp_path):
+    offered = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in wa.AUM.schema])
+    changes = wa.differing(StoredTables(spark, str(tmp_path)), wa.AUM, offered)
+    assert [r.was for r in changes.collect()] == [None]
+    assert changes.inputFiles() and all(f.endswith(".zstd.parquet") for f in changes.inputFiles())
