@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
 from collections import Counter
 
@@ -196,6 +198,36 @@ def test_near_duplicates_behind_unlike_documents(spark):
     assert [(r["doc_id"], r["class_id"]) for r in got] == [(1001, 1000)]
 
 
+def test_near_duplicates_of_a_text_edited_many_times(spark, monkeypatch):
+    """Copies of one text, each edited on its own: most differ too much from each other, and few pairs are compared."""
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        copy = list(base)
+        for place in draw.sample(range(150), draw.choice((1, 2, 5, 6, 7))):
+            copy[place] = f"changed{draw.randrange(50)}"  # made up for the test
+        rows.append((i, " ".join(copy)))
+    compared = []
+
+    def counted(pairs, texts, threshold):
+        compared.append(pairs.count())
+        return similar(pairs, texts, threshold)
+
+    similar = neardup.similar
+    monkeypatch.setattr(neardup, "similar", counted)
+    got = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [set(neardup.shingles(text).tolist()) for _, text in rows]
+    want = list(range(400))
+    for a, b in itertools.combinations(range(400), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and want[a] != want[b]:
+            low, high = sorted((want[a], want[b]))
+            want = [low if w == high else w for w in want]
+    assert got == dict(enumerate(want))
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_near_duplicates_that_repeat_themselves(spark):
     rng = np.random.default_rng(9)
     rows = []
