@@ -4,8 +4,8 @@ Features describe an investor's history up to a cut-off date (activity, amounts,
 redemptions, breadth of funds) and profile (age group, gender, city tier, KYC status, income). A logistic
 regression is fitted on the history up to ``horizon`` days before the last transaction date, labelled by whether
 the investor redeemed in the following ``horizon`` days, then applied to features as of the last date. Features
-are per-investor aggregates (partially aggregated, so a hot investor is one row per task) and the model is fitted
-by Spark ML's distributed optimiser.
+are per-investor aggregates of rows that are shuffled by investor once for each date, and the model is fitted by
+Spark ML's distributed optimiser.
 """
 
 from __future__ import annotations
@@ -32,6 +32,14 @@ def counted_rows(txn: DataFrame) -> DataFrame:
     return txn.where(F.col("transaction_type").isin(*KNOWN_TYPES) & ~F.col("date_anomaly_flag"))
 
 
+def by_investor(txn: DataFrame) -> DataFrame:
+    """The counted rows, each investor's in one task.
+
+    They are narrower than the features, which counting distinct funds would otherwise shuffle twice for every date.
+    """
+    return counted_rows(txn).repartition("investor_id")
+
+
 def features_as_of(rows: DataFrame, as_of, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per investor with a row on or before ``as_of`` (a date column expression): history and profile features."""
     hist = rows.where(F.col("transaction_date") <= as_of)
@@ -78,8 +86,8 @@ def propensity_model() -> Pipeline:
 def redemption_propensity(txn: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per investor: the modelled probability of a redemption within ``horizon`` days after the last date."""
     ensure_checkpoint_dir(txn.sparkSession)
-    rows = counted_rows(txn)
-    last = rows.select(F.max("transaction_date")).first()[0]
+    last = counted_rows(txn).select(F.max("transaction_date")).first()[0]
+    rows = by_investor(txn)
     cutoff = F.date_sub(F.lit(last), horizon)
     # Materialised once: the fit scans its input several times (indexing, scaling, each optimiser pass).
     train = labelled(rows, cutoff, horizon).checkpoint(eager=True)
